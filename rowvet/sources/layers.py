@@ -80,15 +80,18 @@ class Layers:
     def checkpoint(self) -> str:
         return f"{self.root.rstrip('/')}/_checkpoint"
 
-    def write(self, layer: str, df: DataFrame) -> None:
+    def write(self, layer: str, df: DataFrame, fresh: bool = False) -> None:
+        """Write ``df`` to ``layer``.  For seen keys, ``fresh=True`` means the caller has
+        already removed keys present in the layer; otherwise they are removed here."""
         schema, partition = _LAYOUT[layer]
         rows = df.select(*schema.fieldNames())
         if layer == METRICS:
             stamp = F.current_timestamp().alias(_WRITTEN_AT)
             rows.select("*", stamp).write.mode("append").parquet(self.path(layer))
         elif layer == SEEN_KEYS:
-            fresh = rows.join(self.read(SEEN_KEYS).select("key"), "key", "left_anti")
-            fresh.write.mode("append").parquet(self.path(layer))
+            if not fresh and has_files(self.spark, self.path(layer)):
+                rows = rows.join(self.read_raw(SEEN_KEYS).select("key"), "key", "left_anti")
+            rows.write.mode("append").parquet(self.path(layer))
         else:
             write_partitions(rows, self.path(layer), partition)
 
