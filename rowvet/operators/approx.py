@@ -1,6 +1,7 @@
 """Approximate key statistics with bounded state.
 
-``approx_distinct_keys`` uses Spark's HyperLogLog++ sketch.  ``approx_flag_duplicates``
+``approx_distinct_keys`` uses a mergeable HyperLogLog sketch (``hll_sketch_agg``),
+which counts small sets almost exactly and keeps 2^lg_k registers for large ones.  ``approx_flag_duplicates``
 keeps prior-batch membership in a Bloom filter whose bits remember the first
 batch that set them: the filter "as of batch b" is the set of bits first set
 before b, so one pass answers every batch without per-key state.  A key seen in
@@ -19,9 +20,12 @@ from rowvet.schemas import LINEAGE
 
 
 def approx_distinct_keys(df: DataFrame, key: str = "transaction_id", batch: str = "batch_id",
-                         rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct non-null keys per batch plus one overall row (``batch`` null)."""
-    est = F.approx_count_distinct(F.col(key), rsd).cast("double").alias("approx_ids")
+                         lg_k: int = 14) -> DataFrame:
+    """Estimated distinct non-null keys per batch plus one overall row (``batch`` null).
+
+    With ``lg_k = 14`` the relative standard error is about 0.8%.
+    """
+    est = F.hll_sketch_estimate(F.hll_sketch_agg(F.col(key), lg_k)).cast("double").alias("approx_ids")
     return df.rollup(batch).agg(est).select(F.col(batch).cast("int").alias(batch), "approx_ids")
 
 

@@ -37,7 +37,7 @@ from rowvet.session import has_files
 # task so executors need only numpy and pandas installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-EULER_GAMMA = 0.5772156649
+EULER_GAMMA = float(np.euler_gamma)
 
 NODE_SCHEMA = T.StructType(
     [
