@@ -128,12 +128,22 @@ class Monitor:
             flagged = flag_anomalous_keys(flagged, model, self.rules.key, "batch_id")
         return label(flagged, self.rules)
 
+    def _clustered(self, df: DataFrame, env: DataFrame) -> DataFrame:
+        """With several batches per micro-batch, give each batch its own write tasks."""
+        if self.batch_column is None:
+            return df
+        from rowvet.plans.table_job import cluster_by_batch
+
+        sizes = env.groupBy("batch_id").agg(F.count(F.lit(1)).alias("total_records"))
+        return cluster_by_batch(df, sizes)
+
     def write_bronze(self, env: DataFrame) -> None:
-        self.layers.write(L.BRONZE, env)
+        self.layers.write(L.BRONZE, self._clustered(env, env))
 
     def write_outputs(self, labelled: DataFrame, matched: DataFrame, env: DataFrame) -> None:
-        self.layers.write(L.SILVER, to_silver(labelled))
-        self.layers.write(L.QUALITY_RESULTS, to_quality_results(labelled))
+        clustered = self._clustered(labelled, env)
+        self.layers.write(L.SILVER, to_silver(clustered))
+        self.layers.write(L.QUALITY_RESULTS, to_quality_results(clustered))
         self.layers.write(L.METRICS, batch_metrics(labelled, self.rules, stamp=self.clock))
         fresh = merge_seen_keys(labelled, None, self.rules.key).join(matched.select("key"), "key", "left_anti")
         self.layers.write(L.SEEN_KEYS, fresh, fresh=True)
