@@ -12,21 +12,21 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _MARKER_KEY = "~rowvet.end-of-payload~"
 _STRICT_OPTIONS = {"allowSingleQuotes": "false", "mode": "PERMISSIVE"}
 
 
-def json_object_keys_strict(raw: Column) -> Column:
-    """Distinct top-level keys of ``raw`` when it is one well-formed JSON object, else null.
-
-    Keys are exact and case-sensitive; a repeated key appears once.  The empty
-    object gives an empty array, so null means "malformed".
-    """
+def strict_parse(raw: Column) -> Column:
+    """The payload parsed strictly inside the marker array (see the module docstring)."""
     wrapped = F.concat(F.lit("["), raw, F.lit(',{"' + _MARKER_KEY + '":0}]'))
-    parsed = F.from_json(wrapped, "array<map<string,string>>", _STRICT_OPTIONS)
+    return F.from_json(wrapped, "array<map<string,string>>", _STRICT_OPTIONS)
+
+
+def keys_of_parsed(parsed: Column) -> Column:
+    """Top-level keys from a :func:`strict_parse` result, or null when malformed."""
     well_formed = (
         (F.size(parsed) == 2)
         & parsed.getItem(0).isNotNull()
@@ -35,6 +35,28 @@ def json_object_keys_strict(raw: Column) -> Column:
     return F.when(well_formed, F.array_distinct(F.map_keys(parsed.getItem(0))))
 
 
+def json_object_keys_strict(raw: Column) -> Column:
+    """Distinct top-level keys of ``raw`` when it is one well-formed JSON object, else null.
+
+    Keys are exact and case-sensitive; a repeated key appears once.  The empty
+    object gives an empty array, so null means "malformed".  For large tables use
+    :func:`with_strict_keys`, which parses each payload once.
+    """
+    return keys_of_parsed(strict_parse(raw))
+
+
+def with_strict_keys(df: DataFrame, raw: str, out: str) -> DataFrame:
+    """Add ``out``, the strict key array of column ``raw``.
+
+    The parse is its own column, referenced several times by the next
+    projection, so the optimizer keeps it as one evaluation per row instead of
+    inlining a copy of the parser into every reference.
+    """
+    tmp = "__rowvet_strict"
+    parsed = df.withColumn(tmp, strict_parse(F.col(raw)))
+    return parsed.withColumn(out, keys_of_parsed(F.col(tmp))).drop(tmp)
+
+
 def schema_message(keys: Column, expected: Sequence[str]) -> Column:
     """Schema message for a key array from :func:`json_object_keys_strict`.
 

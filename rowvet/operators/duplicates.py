@@ -87,6 +87,7 @@ def flag_duplicates(
     out: str = "duplicate",
     history: DataFrame | None = None,
     identity: Sequence[str] | None = None,
+    occurrences: DataFrame | None = None,
 ) -> DataFrame:
     """Flag records whose key occurred earlier; drop nothing.
 
@@ -97,11 +98,17 @@ def flag_duplicates(
     is one and never makes one; nor does a row without a batch.
 
     ``history`` holds keys of earlier batches as ``(key, first_batch_id)``; every
-    key in it counts as earlier than every record of ``df``.
+    key in it counts as earlier than every record of ``df``.  ``occurrences``, when
+    given, supplies the key occurrences instead of ``df`` (for instance the rows
+    before exact copies were collapsed, which have the same first occurrences and
+    need only the key parsed).
+
+    The null-key group is aggregated like any other (one partial row per task)
+    and never joins, so no filter on the key is needed before the aggregate.
     """
     if scope not in (PRIOR_BATCH, ANY_EARLIER):
         raise ValueError(f"unknown duplicate scope {scope!r}")
-    valid = df.where(F.col(key).isNotNull() & F.col(batch).isNotNull())
+    valid = (occurrences if occurrences is not None else df).where(F.col(batch).isNotNull())
     if scope == PRIOR_BATCH:
         firsts = valid.groupBy(key).agg(F.min(batch).alias(_FIRST))
         if history is not None:

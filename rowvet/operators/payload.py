@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rowvet.functions.json import json_object_keys_strict, schema_message
+from rowvet.functions.json import schema_message, with_strict_keys
 from rowvet.functions.text import decode_utf8
 from rowvet.schemas import LINEAGE, TRANSACTION_FIELDS, TRANSACTION_SCHEMA
 
@@ -39,7 +39,9 @@ def check_schema(
     out: str = "schema_error",
 ) -> DataFrame:
     """Add the schema message: malformed JSON, missing keys, unexpected keys, or null."""
-    return df.withColumn(out, schema_message(json_object_keys_strict(F.col(raw)), expected))
+    keys = "__rowvet_keys"
+    with_keys = with_strict_keys(df, raw, keys)
+    return with_keys.withColumn(out, schema_message(F.col(keys), expected)).drop(keys)
 
 
 def parse_payload(

@@ -49,7 +49,12 @@ def label_records(
     """
     records = collapse_copies(bronze, identity) if collapse else bronze
     checked = check_records(records, rules, schema)
-    flagged = flag_duplicates(checked, rules.key, batch, scope, history=history, identity=identity)
+    # First occurrences do not change when exact copies collapse, so they come from
+    # the uncollapsed rows with only the key parsed.
+    key_only = T.StructType([schema[rules.key]])
+    occurrences = parse_payload(bronze, key_only).select(rules.key, batch, *[c for c in ("timestamp", "partition", "offset", "topic") if c in bronze.columns and scope != PRIOR_BATCH])
+    flagged = flag_duplicates(checked, rules.key, batch, scope, history=history, identity=identity,
+                              occurrences=occurrences)
     if model is not None:
         from rowvet.operators.iforest import flag_anomalous_keys
 

@@ -6,6 +6,7 @@ so reruns never collide; the returned DataFrame reads the written layer back.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,10 +46,16 @@ def report_score_trend(spark: SparkSession, folder: str) -> DataFrame:
 
 def _replay_last_batch(layers: L.Layers, layer: str, rows: DataFrame) -> None:
     """Write every batch, then the last batch once more, as a retried micro-batch would."""
-    layers.write(layer, rows)
-    last = rows.agg(F.max("batch_id")).first()[0]
-    if last is not None:
-        layers.write(layer, rows.where(F.col("batch_id") == last))
+    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        sizes = rows.groupBy("batch_id").agg(F.count(F.lit(1)).alias("total_records")).persist()
+        layers.write(layer, rows, sizes=sizes)
+        last = rows.agg(F.max("batch_id")).first()[0]
+        if last is not None:
+            layers.write(layer, rows.where(F.col("batch_id") == last))
+        sizes.unpersist()
+    finally:
+        rows.unpersist()
 
 
 def sink_silver(spark: SparkSession, folder: str) -> DataFrame:

@@ -27,8 +27,13 @@ from pyspark.sql import types as T
 from rowvet.schemas import (
     BRONZE_SCHEMA, METRICS_SCHEMA, OFFSETS_SCHEMA, QUALITY_RESULTS_SCHEMA, SEEN_KEYS_SCHEMA, SILVER_SCHEMA,
 )
+from rowvet.schemas import LINEAGE
 from rowvet.session import has_files
 
+ROWS_PER_FILE = 1_000_000
+# Per-batch size tables up to this many rows are broadcast.
+MAX_BROADCAST_BATCHES = 1_000_000
+
 BRONZE = "bronze"
 SILVER = "silver"
 QUALITY_RESULTS = "quality_results"
@@ -48,6 +53,28 @@ _LAYOUT = {
 _WRITTEN_AT = "written_at"
 
 
+def cluster_by_batch(df: DataFrame, sizes: DataFrame, batch: str = "batch_id",
+                     rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
+    """Repartition so each output file holds one batch and about ``rows_per_file`` rows.
+
+    ``sizes`` holds ``(batch, total_records)``, one row per batch, and is broadcast:
+    it grows with the number of batches, not with the rows.
+    """
+    parts = sizes.select(
+        F.col(batch), F.greatest(F.ceil(F.col("total_records") / F.lit(rows_per_file)), F.lit(1)).alias("__parts")
+    )
+    stats = parts.agg(F.sum("__parts").alias("groups"), F.count(F.lit(1)).alias("batches")).first()
+    groups, batches = int(stats["groups"] or 1), int(stats["batches"] or 0)
+    # A fixed task count: adaptive coalescing would otherwise pack many small
+    # batches into one task, which then writes every batch folder alone.
+    tasks = max(1, min(groups, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
+    ident = [c for c in LINEAGE if c in df.columns] or df.columns
+    per_batch = F.broadcast(parts) if batches <= MAX_BROADCAST_BATCHES else parts
+    with_parts = df.join(per_batch, batch, "left")
+    salted = with_parts.withColumn("__split", F.pmod(F.xxhash64(*ident), F.coalesce("__parts", F.lit(1))))
+    return salted.repartition(tasks, batch, "__split").drop("__parts", "__split")
+
+
 def write_partitions(df: DataFrame, path: str, partition: str) -> None:
     """Replace the ``partition`` values present in ``df`` under ``path``; keep the rest."""
     (
@@ -80,9 +107,11 @@ class Layers:
     def checkpoint(self) -> str:
         return f"{self.root.rstrip('/')}/_checkpoint"
 
-    def write(self, layer: str, df: DataFrame, fresh: bool = False) -> None:
+    def write(self, layer: str, df: DataFrame, fresh: bool = False, sizes: DataFrame | None = None) -> None:
         """Write ``df`` to ``layer``.  For seen keys, ``fresh=True`` means the caller has
-        already removed keys present in the layer; otherwise they are removed here."""
+        already removed keys present in the layer; otherwise they are removed here.
+        For batch-partitioned layers, ``sizes`` (``batch_id, total_records``) clusters
+        the rows so each batch is written by its own tasks."""
         schema, partition = _LAYOUT[layer]
         rows = df.select(*schema.fieldNames())
         if layer == METRICS:
@@ -93,6 +122,8 @@ class Layers:
                 rows = rows.join(self.read_raw(SEEN_KEYS).select("key"), "key", "left_anti")
             rows.write.mode("append").parquet(self.path(layer))
         else:
+            if sizes is not None:
+                rows = cluster_by_batch(rows, sizes, partition)
             write_partitions(rows, self.path(layer), partition)
 
     def read(self, layer: str) -> DataFrame:

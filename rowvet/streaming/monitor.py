@@ -132,7 +132,7 @@ class Monitor:
         """With several batches per micro-batch, give each batch its own write tasks."""
         if self.batch_column is None:
             return df
-        from rowvet.plans.table_job import cluster_by_batch
+        from rowvet.sources.layers import cluster_by_batch
 
         sizes = env.groupBy("batch_id").agg(F.count(F.lit(1)).alias("total_records"))
         return cluster_by_batch(df, sizes)
