@@ -2,12 +2,13 @@
 
 Fitting never collects training rows.  One pass keeps a pool of the
 ``trees * psi`` rows with the smallest identity hash (a filter narrows the
-candidates first, so the final top-k merge stays small); each tree then takes
-the ``psi`` pool rows with the smallest per-tree hash, a per-tree window limit.
-Trees grow on executors with ``applyInPandas``, one group of at most ``psi``
-rows per tree.  Only the forest (at most ``2^(depth+1) - 1`` nodes per tree)
-reaches the driver; it is broadcast for scoring, which is a vectorised
-``pandas_udf`` walking all trees level by level over Arrow batches.
+candidates first, so the final top-k merge stays small).  The pool, at most
+``trees * psi`` feature vectors whatever the data size, is broadcast; trees grow
+on executors (``mapInPandas`` over tree ids), each drawing its ``psi`` rows
+without replacement from the pool with a generator seeded by (seed, tree).  Only
+the forest (at most ``2^(depth+1) - 1`` nodes per tree) comes back; it is
+broadcast for scoring, a vectorised ``pandas_udf`` walking all trees level by
+level over Arrow batches.
 
 Draws depend only on the seed and row identity, so refitting the same rows gives
 the same forest whatever the partitioning.
@@ -25,7 +26,7 @@ from dataclasses import dataclass, field
 import numpy as np
 import pandas as pd
 from pyspark import StorageLevel, cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -108,16 +109,26 @@ def grow_tree(X: np.ndarray, rng: np.random.Generator, max_depth: int) -> list[t
     return nodes
 
 
-def _tree_grower(features: Sequence[str], seed: int, max_depth: int):
-    def grow(pdf: pd.DataFrame) -> pd.DataFrame:
-        tree_id = int(pdf["tree_id"].iloc[0])
-        X = pdf[list(features)].to_numpy(dtype=float)
-        X = X[np.lexsort(X.T[::-1])] if len(X) else X
-        rng = np.random.default_rng([int(seed), tree_id])
-        rows = grow_tree(X, rng, max_depth)
-        out = pd.DataFrame(rows, columns=["node_id", "feature", "split", "depth", "size"])
-        out.insert(0, "tree_id", tree_id)
-        return out.astype({"tree_id": "int32", "node_id": "int32", "feature": "int32", "depth": "int32", "size": "int64"})
+def _forest_grower(features: Sequence[str], seed: int, max_depth: int, psi: int, pool_bc):
+    """Grow the trees named in each input batch; each draws ``psi`` pool rows without replacement."""
+
+    def grow(batches):
+        pool = pool_bc.value
+        for pdf in batches:
+            frames = []
+            for tree_id in pdf["tree_id"].tolist():
+                rng = np.random.default_rng([int(seed), int(tree_id)])
+                pick = np.sort(rng.choice(len(pool), size=psi, replace=False))
+                X = pool[pick]
+                X = X[np.lexsort(X.T[::-1])]
+                rows = grow_tree(X, rng, max_depth)
+                out = pd.DataFrame(rows, columns=["node_id", "feature", "split", "depth", "size"])
+                out.insert(0, "tree_id", int(tree_id))
+                frames.append(out)
+            if frames:
+                yield pd.concat(frames, ignore_index=True).astype(
+                    {"tree_id": "int32", "node_id": "int32", "feature": "int32", "depth": "int32", "size": "int64"}
+                )
 
     return grow
 
@@ -266,13 +277,16 @@ class IsolationForest:
             psi = min(self.sample_size, n)
             max_depth = int(math.ceil(math.log2(psi)))
             pool = self._pool(train, ident, n, min(n, self.n_trees * psi))
-            samples = self._tree_samples(pool, psi)
-            grower = _tree_grower(list(self.features), self.seed, max_depth)
+            values = pool.orderBy("__u").select(*self.features).toPandas().to_numpy(dtype=float)
+            pool.unpersist()
+            pool_bc = spark.sparkContext.broadcast(values)
+            grower = _forest_grower(list(self.features), self.seed, max_depth, psi, pool_bc)
+            trees = spark.range(self.n_trees).select(F.col("id").cast("int").alias("tree_id"))
+            trees = trees.repartition(min(self.n_trees, spark.sparkContext.defaultParallelism), "tree_id")
             nodes = (
-                samples.groupBy("tree_id").applyInPandas(grower, NODE_SCHEMA).toPandas()
+                trees.mapInPandas(grower, NODE_SCHEMA).toPandas()
                 .sort_values(["tree_id", "node_id"]).reset_index(drop=True)
             )
-            pool.unpersist()
             model = IsolationForestModel(nodes, list(self.features), psi, self.seed, self.n_trees, self.contamination)
             scored = train.withColumn("score", model.score_column(spark))
             q = 1.0 - self.contamination
@@ -298,13 +312,6 @@ class IsolationForest:
             pool = keyed.orderBy("__u", *self.features).limit(k).persist(StorageLevel.MEMORY_AND_DISK)
         return pool
 
-    def _tree_samples(self, pool: DataFrame, psi: int) -> DataFrame:
-        trees = pool.withColumn("tree_id", F.explode(F.sequence(F.lit(0), F.lit(self.n_trees - 1))))
-        v = uniform(self.seed, "tree", F.col("tree_id"), F.col("__u"))
-        w = Window.partitionBy("tree_id").orderBy("__v", "__u")
-        ranked = trees.withColumn("__v", v).withColumn("__r", F.row_number().over(w))
-        return ranked.where(F.col("__r") <= psi).select("tree_id", *self.features)
-
 
 def flagged_share(scored: DataFrame, threshold: float, score_col: str = "score") -> DataFrame:
     """One row: the threshold and the share of rows scoring strictly above it."""

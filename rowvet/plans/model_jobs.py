@@ -33,8 +33,15 @@ def training_set(spark: SparkSession, folder: str) -> DataFrame:
     return training_rows(labelled_landing(spark, folder))
 
 
-def fit_amount_model(spark: SparkSession, folder: str) -> tuple[IsolationForestModel, DataFrame]:
-    train = training_set(spark, folder).persist(StorageLevel.MEMORY_AND_DISK)
+def landing_silver(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver of the landing layer, kept for jobs that both train on it and score it."""
+    return to_silver(labelled_landing(spark, folder)).persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def fit_amount_model(spark: SparkSession, folder: str, silver: DataFrame | None = None
+                     ) -> tuple[IsolationForestModel, DataFrame]:
+    source = silver if silver is not None else to_silver(labelled_landing(spark, folder))
+    train = training_rows(source).persist(StorageLevel.MEMORY_AND_DISK)
     return IsolationForest(**AMOUNT_FOREST).fit(train), train
 
 
@@ -57,8 +64,9 @@ def approx_training_threshold(spark: SparkSession, folder: str) -> DataFrame:
     return flagged_share(scored, cut)
 
 
-def saved_amount_model(spark: SparkSession, folder: str, name: str) -> tuple[IsolationForestModel, str]:
-    model, train = fit_amount_model(spark, folder)
+def saved_amount_model(spark: SparkSession, folder: str, name: str, silver: DataFrame | None = None
+                       ) -> tuple[IsolationForestModel, str]:
+    model, train = fit_amount_model(spark, folder, silver)
     train.unpersist()
     path = run_folder(spark, name)
     model.save(spark, path)
@@ -66,28 +74,31 @@ def saved_amount_model(spark: SparkSession, folder: str, name: str) -> tuple[Iso
 
 
 def iforest_predict(spark: SparkSession, folder: str) -> DataFrame:
-    model, _ = saved_amount_model(spark, folder, "iforest_predict")
-    return model.transform(to_silver(labelled_landing(spark, folder))).select(*LINEAGE, "amount", "score", "ml_flag")
+    silver = landing_silver(spark, folder)
+    model, _ = saved_amount_model(spark, folder, "iforest_predict", silver)
+    return model.transform(silver).select(*LINEAGE, "amount", "score", "ml_flag")
 
 
 def iforest_anomalous_ids(spark: SparkSession, folder: str) -> DataFrame:
-    model, _ = saved_amount_model(spark, folder, "iforest_anomalous_ids")
-    return anomalous_ids(model.transform(to_silver(labelled_landing(spark, folder))))
+    silver = landing_silver(spark, folder)
+    model, _ = saved_amount_model(spark, folder, "iforest_anomalous_ids", silver)
+    return anomalous_ids(model.transform(silver))
 
 
 def flag_anomalous_keys(spark: SparkSession, folder: str) -> DataFrame:
-    model, _ = saved_amount_model(spark, folder, "flag_anomalous_keys")
-    out = flag_keys(to_silver(labelled_landing(spark, folder)), model)
+    silver = landing_silver(spark, folder)
+    model, _ = saved_amount_model(spark, folder, "flag_anomalous_keys", silver)
+    out = flag_keys(silver, model)
     return out.select(*LINEAGE, "batch_id", "transaction_id", "ml_anomaly")
 
 
 def iforest_save_load(spark: SparkSession, folder: str) -> DataFrame:
-    model, train = fit_amount_model(spark, folder)
+    silver = landing_silver(spark, folder)
+    model, train = fit_amount_model(spark, folder, silver)
     train.unpersist()
     path = run_folder(spark, "iforest_save_load")
     model.save(spark, path)
     loaded = IsolationForestModel.load(spark, path)
-    silver = to_silver(labelled_landing(spark, folder))
     both = silver.select(
         *LINEAGE, model.score_column(spark).alias("score"), loaded.score_column(spark).alias("reloaded_score")
     )
