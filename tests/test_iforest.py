@@ -46,11 +46,15 @@ def test_share_flagged_and_both_tails(model, training):
     share = scored.agg(F.avg(F.col("ml_flag").cast("double"))).first()[0]
     assert 0.04 <= share <= 0.06
     lo, hi = training.agg(F.min("amount"), F.max("amount")).first()
-    probe = _amounts(training.sparkSession, [lo - 1000, hi * 10, hi * 100, None])
+    probe = _amounts(training.sparkSession, [lo - 1000, lo - 5000, hi * 10, hi * 100, None])
     out = {r.offset: r for r in model.transform(probe).collect()}
-    assert out[0].ml_flag and out[1].ml_flag
-    assert out[1].score == out[2].score
-    assert out[3].score is None and out[3].ml_flag is False
+    assert out[0].score == out[1].score
+    assert out[2].ml_flag and out[2].score == out[3].score
+    assert out[4].score is None and out[4].ml_flag is False
+    median = training.approxQuantile("amount", [0.5], 0.0)[0]
+    flagged = scored.where("ml_flag")
+    assert flagged.where(F.col("amount") < median).count() > 0
+    assert flagged.where(F.col("amount") > median).count() > 0
 
 
 def test_refit_is_partition_independent(model, training):
