@@ -3,8 +3,10 @@
 ``Monitor.process_batch`` is the ``foreachBatch`` callback.  Per micro-batch:
 
 1. message rows become envelopes; copies inside the batch collapse, and messages
-   at or below the per-partition offset high-water mark of earlier batches are
-   re-deliveries and are dropped (offsets grow in arrival order);
+   already landed in Bronze by an earlier batch are re-deliveries and are dropped.
+   Only messages at or below the per-partition offset high-water mark of earlier
+   batches can be re-deliveries, so only those few are looked up in Bronze (with
+   Kafka's in-order delivery they are exactly the re-deliveries);
 2. an empty batch writes nothing at all;
 3. Bronze is written before any labelling;
 4. records are checked and labelled; a record is a duplicate when its key is in
@@ -96,17 +98,32 @@ class Monitor:
             env = env.withColumn("batch_id", F.lit(int(epoch_id)).cast("int"))
         env = collapse_copies(env, LINEAGE)
         if self.batch_column is None:
-            marks = (
-                self.layers.read(L.OFFSETS)
-                .where(F.col("batch_id") < F.lit(int(epoch_id)))
-                .groupBy("topic", "partition")
-                .agg(F.max("max_offset").alias("__mark"))
-            )
-            # One row per topic partition: bounded by the topic's partition count.
-            env = env.join(F.broadcast(marks), ["topic", "partition"], "left")
-            env = env.where(F.col("__mark").isNull() | (F.col("offset") > F.col("__mark"))).drop("__mark")
+            env = self._drop_redelivered(env, int(epoch_id))
         return env
 
+    def _drop_redelivered(self, env: DataFrame, batch: int) -> DataFrame:
+        marks = (
+            self.layers.read(L.OFFSETS)
+            .where(F.col("batch_id") < F.lit(batch))
+            .groupBy("topic", "partition")
+            .agg(F.max("max_offset").alias("__mark"))
+        )
+        # One row per topic partition: bounded by the topic's partition count.
+        marked = env.join(F.broadcast(marks), ["topic", "partition"], "left")
+        below = F.col("__mark").isNotNull() & (F.col("offset") <= F.col("__mark"))
+        candidates = marked.where(below).select(*LINEAGE).persist(StorageLevel.MEMORY_AND_DISK)
+        n = candidates.count()
+        if n == 0:
+            candidates.unpersist()
+            return marked.drop("__mark")
+        probe = F.broadcast(candidates) if n <= BROADCAST_KEYS else candidates
+        landed = (
+            self.layers.read(L.BRONZE).where(F.col("batch_id") < F.lit(batch)).select(*LINEAGE)
+            .join(probe, list(LINEAGE), "left_semi").withColumn("__landed", F.lit(True))
+        )
+        fresh = marked.join(landed, list(LINEAGE), "left").where(F.col("__landed").isNull())
+        return fresh.drop("__mark", "__landed")
+
     def history(self, records: DataFrame, first_batch: int) -> tuple[DataFrame, DataFrame]:
         """Seen keys matching the batch's keys: (all of them, those from batches before ``first_batch``)."""
         key = self.rules.key

@@ -72,3 +72,17 @@ def test_empty_batch_writes_nothing(spark, small, scratch):
     monitor = Monitor(spark, scratch, batch_column="batch_id")
     monitor.process_batch(table(spark, small, "bronze_landing").where(F.lit(False)), 0)
     assert not monitor.layers.has_output()
+
+
+def test_out_of_order_offsets_are_kept_and_redeliveries_dropped(spark, small, scratch):
+    messages = table(spark, small, "txn_messages").dropDuplicates(["topic", "partition", "offset"])
+    high = messages.where(F.col("offset") % 2 == 1)
+    low = messages.where(F.col("offset") % 2 == 0)
+    redelivered = high.limit(5)
+    high.coalesce(1).write.parquet(scratch + "/in/arrival-000")
+    low.unionByName(redelivered).coalesce(1).write.parquet(scratch + "/in/arrival-001")
+    layers = Monitor(spark, scratch + "/out").run_available(message_stream(spark, scratch + "/in/*"))
+    silver = layers.read(L.SILVER)
+    assert silver.count() == messages.count()
+    assert silver.select("topic", "partition", "offset").distinct().count() == messages.count()
+    assert layers.read(L.BRONZE).count() == messages.count()
