@@ -19,6 +19,7 @@ from __future__ import annotations
 import hashlib
 import math
 import sys
+from datetime import datetime, timezone
 from collections import deque
 from collections.abc import Sequence
 from dataclasses import dataclass, field
@@ -39,6 +40,7 @@ from rowvet.session import has_files
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 EULER_GAMMA = float(np.euler_gamma)
+VERSION_PREFIX = "version="
 
 NODE_SCHEMA = T.StructType(
     [
@@ -197,31 +199,57 @@ class IsolationForestModel:
         nodes = spark.createDataFrame(self.nodes, NODE_SCHEMA)
         return nodes.withColumn("split", F.when(~F.isnan("split"), F.col("split")))
 
-    def save(self, spark: SparkSession, path: str) -> None:
-        """Write the node table and a one-row metadata table under ``path``."""
-        self.node_table(spark).coalesce(1).write.mode("overwrite").parquet(f"{path}/nodes")
+    def save(self, spark: SparkSession, path: str) -> str:
+        """Write the node table and a one-row metadata table in a new version folder
+        under ``path`` and return that folder.  Earlier versions are kept; loading
+        ``path`` picks the newest.  The metadata is written last, so a version
+        without it is incomplete and never loaded."""
+        stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")
+        folder = f"{path.rstrip('/')}/{VERSION_PREFIX}{stamp}-{self.version}"
+        self.node_table(spark).coalesce(1).write.parquet(f"{folder}/nodes")
         meta = spark.createDataFrame(
             [(self.features, self.sample_size, self.threshold, self.seed, self.version, self.n_trees, self.contamination)],
             METADATA_SCHEMA,
         )
-        meta.coalesce(1).write.mode("overwrite").parquet(f"{path}/metadata")
+        meta.coalesce(1).write.parquet(f"{folder}/metadata")
+        return folder
+
+    @staticmethod
+    def latest_folder(spark: SparkSession, path: str) -> str | None:
+        """The newest complete version folder under ``path`` (or ``path`` itself if it is one)."""
+        if has_files(spark, f"{path}/metadata") and has_files(spark, f"{path}/nodes"):
+            return path
+        jvm = spark.sparkContext._jvm
+        root = jvm.org.apache.hadoop.fs.Path(path)
+        fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        if not fs.exists(root):
+            return None
+        names = sorted(
+            (st.getPath().getName() for st in fs.listStatus(root) if st.getPath().getName().startswith(VERSION_PREFIX)),
+            reverse=True,
+        )
+        for name in names:
+            folder = f"{path.rstrip('/')}/{name}"
+            if has_files(spark, f"{folder}/metadata") and has_files(spark, f"{folder}/nodes"):
+                return folder
+        return None
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "IsolationForestModel":
-        """Read a saved model; a path without one is an error, never an empty model."""
-        if not (has_files(spark, f"{path}/nodes") and has_files(spark, f"{path}/metadata")):
+        """Read the newest saved model under ``path``; no model there is an error, never an empty model."""
+        folder = cls.latest_folder(spark, path)
+        if folder is None:
             raise FileNotFoundError(f"no saved isolation forest at {path}")
-        meta = spark.read.schema(METADATA_SCHEMA).parquet(f"{path}/metadata").first()
-        nodes = spark.read.schema(NODE_SCHEMA).parquet(f"{path}/nodes").toPandas()
+        meta = spark.read.schema(METADATA_SCHEMA).parquet(f"{folder}/metadata").first()
+        nodes = spark.read.schema(NODE_SCHEMA).parquet(f"{folder}/nodes").toPandas()
         nodes = nodes.sort_values(["tree_id", "node_id"]).reset_index(drop=True)
         return cls(nodes, list(meta["features"]), int(meta["sample_size"]), int(meta["seed"]), int(meta["n_trees"]),
                    float(meta["contamination"]), meta["threshold"], meta["version"])
 
-    @staticmethod
-    def saved_version(spark: SparkSession, path: str) -> str | None:
-        if not has_files(spark, f"{path}/metadata"):
-            return None
-        return spark.read.schema(METADATA_SCHEMA).parquet(f"{path}/metadata").first()["version"]
+    @classmethod
+    def saved_version(cls, spark: SparkSession, path: str) -> str | None:
+        """The newest saved version folder under ``path``, or None without a model."""
+        return cls.latest_folder(spark, path)
 
 
 def _score_arrays(a: dict, X: np.ndarray) -> np.ndarray:

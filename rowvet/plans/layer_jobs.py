@@ -92,10 +92,22 @@ def merge_seen_keys(spark: SparkSession, folder: str) -> DataFrame:
     return layers.read(L.SEEN_KEYS)
 
 
-def publish_json(records: DataFrame, path: str, fields=TRANSACTION_FIELDS) -> DataFrame:
-    """Serialise ``fields`` of each record as one JSON object (nulls kept) and write one per line."""
+def publish_json(records: DataFrame, path: str | None = None, fields=TRANSACTION_FIELDS,
+                 kafka_servers: str | None = None, topic: str | None = None) -> DataFrame:
+    """Serialise ``fields`` of each record as one JSON object (nulls kept) and publish it.
+
+    With ``kafka_servers`` each payload becomes one message of ``topic`` (Spark's
+    Kafka sink); otherwise payloads are written one per line to a new folder
+    ``path`` (an existing folder is an error, never overwritten).
+    """
     out = to_json_payload(records, fields).select(*LINEAGE, "payload")
-    out.select("payload").write.mode("overwrite").text(path)
+    if kafka_servers:
+        (
+            out.select(F.col("payload").alias("value")).write.format("kafka")
+            .option("kafka.bootstrap.servers", kafka_servers).option("topic", topic).save()
+        )
+    else:
+        out.select("payload").write.text(path)
     return out
 
 

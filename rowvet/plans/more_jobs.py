@@ -17,7 +17,6 @@ from rowvet.operators.rules import (
 )
 from rowvet.plans.checks import ID_ONLY, labelled_landing, landed_records
 from rowvet.plans.labelling import label_records, to_silver
-from rowvet.plans.layer_jobs import publish_json
 from rowvet.schemas import LINEAGE, TRANSACTION_FIELDS
 from rowvet.session import run_folder
 from rowvet.sources.tables import table
@@ -130,7 +129,8 @@ def fault_injection_run(spark: SparkSession, folder: str) -> DataFrame:
     """Corrupt the clean records at the base configuration's rates and publish them as JSON lines."""
     mixed = fault_mix(spark, folder).persist(StorageLevel.MEMORY_AND_DISK)
     path = run_folder(spark, "fault_injection_run")
-    mixed.select("payload").write.mode("overwrite").text(path + "/records")
+    # The payloads already carry their faults; publish them as they are, one per line.
+    mixed.select("payload").write.text(path + "/records")
     return mixed.select(*LINEAGE, "issue_type", "payload")
 
 
