@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,6 +33,14 @@ def exact_quantile(df: DataFrame, col: str, q: float, max_distinct: int = MAX_DI
     in any one task.
     """
     values = df.select(F.col(col).cast("double").alias("v")).where(F.col("v").isNotNull())
+    values = values.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return _select(values, q, max_distinct, accuracy)
+    finally:
+        values.unpersist()
+
+
+def _select(values: DataFrame, q: float, max_distinct: int, accuracy: int) -> float | None:
     n = values.count()
     if n == 0:
         return None
@@ -40,17 +50,15 @@ def exact_quantile(df: DataFrame, col: str, q: float, max_distinct: int = MAX_DI
     eps = 2.0 / accuracy
     while True:
         counts = window.groupBy("v").agg(F.count(F.lit(1)).alias("n"))
-        if counts.count() <= max_distinct or size <= max_distinct:
-            lower = higher = None
-            seen = offset
-            for row in counts.orderBy("v").toLocalIterator():
-                nxt = seen + row["n"]
-                if lower is None and lo_rank < nxt:
-                    lower = row["v"]
-                if hi_rank < nxt:
-                    higher = row["v"]
-                    break
-                seen = nxt
+        if size <= max_distinct or counts.count() <= max_distinct:
+            # At most max_distinct (value, count) pairs: a proven bound.
+            pairs = counts.collect()
+            v = np.array([r["v"] for r in pairs], dtype=float)
+            c = np.array([r["n"] for r in pairs], dtype=np.int64)
+            order = np.argsort(v, kind="stable")
+            v, ends = v[order], offset + np.cumsum(c[order])
+            lower = float(v[np.searchsorted(ends, lo_rank, side="right")])
+            higher = float(v[np.searchsorted(ends, hi_rank, side="right")])
             return _interpolate(lower, higher, position)
         r_lo = (lo_rank - offset) / max(size - 1, 1)
         r_hi = (hi_rank - offset) / max(size - 1, 1)
