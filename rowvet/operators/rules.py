@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -88,7 +88,6 @@ class RuleSet:
     anomalies: tuple[BoundRule, ...] = ()
     duplicate_reason: str = "Duplicate transaction_id"
     model_reason: str = "Isolation Forest anomaly"
-    extra: Mapping = field(default_factory=dict)
 
     @property
     def invalid_flags(self) -> tuple[str, ...]:

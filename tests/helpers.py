@@ -5,6 +5,7 @@ from pyspark.sql import types as T
 
 from rowvet.schemas import ENVELOPE_SCHEMA, TRANSACTION_FIELDS
 
+# A made-up payment record for the tests; cases change one field at a time.
 BASE = {
     "transaction_id": "T1",
     "customer_id": "CUST1000",

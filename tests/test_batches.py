@@ -7,7 +7,7 @@ from rowvet.operators.duplicates import ANY_EARLIER
 from rowvet.plans.labelling import label_records, to_silver
 from tests.helpers import envelopes, record
 
-# Records of four batches; batch 2 is empty.  Letters are IDs.
+# Made-up records of four batches; batch 2 is empty.  Letters are IDs.
 BATCHES = [
     (0, record(transaction_id="A")), (0, record(transaction_id="A")),
     (0, record(transaction_id="B", amount=-5)), (0, record(transaction_id=None)),

@@ -84,3 +84,41 @@ def test_config_validation(spark, medium):
     assert list(rows["dq-2026-02-draft"].payment_methods) == [" upi", "Card ", "NETBANKING", "CASH "]
     base = usable_config(table(spark, medium, "rule_configs"), "dq-2026-01-base")
     assert DEFAULT_RULES.with_config(base) == DEFAULT_RULES
+
+
+def test_config_problems_in_order(spark):
+    # Made-up configuration bodies, each with one problem.
+    good = {"generation_interval_seconds": 5,
+            "quality_injection_rates": {"normal": 0.9, "missing_value": 0.02, "duplicate": 0.02,
+                                        "invalid_value": 0.02, "schema_violation": 0.01, "anomaly": 0.03},
+            "business_rules": {"min_transaction_amount": 100, "max_transaction_amount": 50000,
+                               "valid_payment_methods": ["UPI"], "valid_statuses": ["SUCCESS"]}}
+    import copy
+    import json
+
+    def variant(change):
+        body = copy.deepcopy(good)
+        change(body)
+        return json.dumps(body)
+
+    cases = {
+        "ok": (json.dumps(good), None),
+        "rate_text": (variant(lambda b: b["quality_injection_rates"].update(normal="0.9")),
+                      "Bad value: quality_injection_rates.normal"),
+        "no_rules": (variant(lambda b: b.pop("business_rules")), "Missing key: business_rules"),
+        "list_of_numbers": (variant(lambda b: b["business_rules"].update(valid_statuses=[1, 2])),
+                            "Bad value: business_rules.valid_statuses"),
+        "not_object": ("[1, 2]", "Malformed JSON"),
+        "trailing": (json.dumps(good) + " x", "Malformed JSON"),
+    }
+    df = spark.createDataFrame([(k, None, v[0]) for k, v in cases.items()], "config_id string, published_at timestamp, body string")
+    got = {r.config_id: r.error for r in validate_configs(df).collect()}
+    assert got == {k: v[1] for k, v in cases.items()}
+
+
+def test_rule_set_round_trips_through_json():
+    import json
+
+    from rowvet.operators.rules import RuleSet
+
+    assert RuleSet.from_json(json.dumps(DEFAULT_RULES.to_dict())) == DEFAULT_RULES

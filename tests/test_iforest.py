@@ -14,6 +14,7 @@ def _amounts(spark, values):
 
 @pytest.fixture(scope="module")
 def training(spark):
+    # Made-up amounts, normally distributed so that both tails are sparse.
     rng = np.random.default_rng(7)
     values = np.round(rng.normal(25000.0, 5000.0, 3000), 2)
     return _amounts(spark, values).persist()
@@ -84,6 +85,7 @@ def test_too_few_rows_is_an_error(spark):
 
 
 def test_shared_id_is_flagged_in_its_batch(spark, model):
+    # Made-up records: one ID with a normal and an extreme amount, and a null ID.
     rows = [("t", 0, 0, 0, "X", 25000.0), ("t", 0, 1, 0, "X", 1.0e7), ("t", 0, 2, 0, None, 1.0e7),
             ("t", 0, 3, 1, "X", 25000.0)]
     df = spark.createDataFrame(rows, "topic string, partition int, offset bigint, batch_id int, transaction_id string, amount double")
