@@ -47,15 +47,18 @@ def bronze_retry_copies_removed(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def check_schema(spark: SparkSession, folder: str) -> DataFrame:
+    """Schema message of each landed record: malformed JSON, missing keys, unexpected keys, or null."""
     out = add_schema_error(landed_records(spark, folder))
     return out.select(*LINEAGE, "schema_error")
 
 
 def parse_payload(spark: SparkSession, folder: str) -> DataFrame:
+    """The seven transaction fields of each landed record, read leniently, with lineage and batch."""
     return parsed_records(spark, folder).select(*LINEAGE, "batch_id", *TRANSACTION_SCHEMA.fieldNames())
 
 
 def check_missing(spark: SparkSession, folder: str) -> DataFrame:
+    """The first null transaction field of each landed record, in schema order."""
     return add_missing(parsed_records(spark, folder)).select(*LINEAGE, "missing_field")
 
 
@@ -65,22 +68,27 @@ def _flag_only(spark: SparkSession, folder: str, flag: str) -> DataFrame:
 
 
 def check_amount_range(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each landed record's amount is zero or negative."""
     return _flag_only(spark, folder, "invalid_amount")
 
 
 def check_payment_method(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each landed record's payment method is outside the allowed list."""
     return _flag_only(spark, folder, "invalid_payment_method")
 
 
 def check_status_value(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each landed record's status is outside the allowed list."""
     return _flag_only(spark, folder, "invalid_status")
 
 
 def check_high_amount(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each landed record's amount is above the anomaly bound (NaN counts as above)."""
     return _flag_only(spark, folder, "amount_anomaly")
 
 
 def apply_rule_set(spark: SparkSession, folder: str) -> DataFrame:
+    """All rule columns of the default rule set for each landed record, in one projection."""
     out = apply_rules(parsed_records(spark, folder), DEFAULT_RULES)
     return out.select(
         *LINEAGE, *TRANSACTION_SCHEMA.fieldNames(), "missing_field",
@@ -89,18 +97,22 @@ def apply_rule_set(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quality_status(spark: SparkSession, folder: str) -> DataFrame:
+    """The quality status of each landed record by fixed priority, without a model."""
     return labelled_landing(spark, folder).select(*LINEAGE, "batch_id", "quality_status")
 
 
 def quality_reason(spark: SparkSession, folder: str) -> DataFrame:
+    """Every failed check of each landed record as one text, in fixed order."""
     return labelled_landing(spark, folder).select(*LINEAGE, "quality_reason")
 
 
 def label_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver rows of the landing layer: fields, verdict, lineage and batch of every record."""
     return to_silver(labelled_landing(spark, folder))
 
 
 def label_records_any_earlier(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver rows where any earlier record with the same ID, in arrival order, makes a duplicate."""
     return to_silver(labelled_landing(spark, folder, D.ANY_EARLIER))
 
 
@@ -110,16 +122,19 @@ def _ids(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def flag_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each landed record's ID came in a strictly earlier batch."""
     out = D.flag_duplicates(_ids(spark, folder))
     return out.select(*LINEAGE, "batch_id", "transaction_id", "duplicate")
 
 
 def flag_duplicates_any_earlier(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each landed record's ID came in any earlier record, in arrival order."""
     out = D.flag_duplicates(_ids(spark, folder), scope=D.ANY_EARLIER)
     return out.select(*LINEAGE, "batch_id", "transaction_id", "duplicate")
 
 
 def distinct_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct non-null transaction IDs of each landed batch."""
     return D.distinct_keys(parse(table(spark, folder, "bronze_landing"), ID_ONLY))
 
 
@@ -137,18 +152,22 @@ def _metrics(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def batch_status_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Records per landed batch, in total and by status."""
     return _metrics(spark, folder).select(
         "batch_id", "total_records", "valid_records", "invalid_records", "duplicate_records", "schema_violations"
     )
 
 
 def batch_anomaly_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Records per landed batch carrying an anomaly flag, whatever their status."""
     return _metrics(spark, folder).select("batch_id", "anomalies")
 
 
 def batch_quality_score(spark: SparkSession, folder: str) -> DataFrame:
+    """The share of VALID records per landed batch, as a percentage."""
     return _metrics(spark, folder).select("batch_id", "quality_score")
 
 
 def batch_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """The per-batch metrics row (counts, anomalies, score) of the landing layer, in one pass."""
     return _metrics(spark, folder)

@@ -25,6 +25,7 @@ from rowvet.sources.tables import table
 
 
 def rebuild_layers(spark: SparkSession, folder: str, name: str, model=None) -> L.Layers:
+    """Rebuild all layers from bronze_landing under a new run folder."""
     return rebuild(table(spark, folder, "bronze_landing"), run_folder(spark, name), model=model)
 
 
@@ -59,18 +60,21 @@ def _replay_last_batch(layers: L.Layers, layer: str, rows: DataFrame) -> None:
 
 
 def sink_silver(spark: SparkSession, folder: str) -> DataFrame:
+    """Write Silver batch by batch, write the last batch again, and read the layer back."""
     layers = L.Layers(spark, run_folder(spark, "sink_silver"))
     _replay_last_batch(layers, L.SILVER, to_silver(labelled_landing(spark, folder)))
     return layers.read(L.SILVER)
 
 
 def sink_quality_results(spark: SparkSession, folder: str) -> DataFrame:
+    """Write quality results batch by batch, write the last batch again, and read them back."""
     layers = L.Layers(spark, run_folder(spark, "sink_quality_results"))
     _replay_last_batch(layers, L.QUALITY_RESULTS, to_quality_results(labelled_landing(spark, folder)))
     return layers.read(L.QUALITY_RESULTS)
 
 
 def sink_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Write per-batch metrics stamped with the UTC time, rewrite the last batch, and read them back."""
     layers = L.Layers(spark, run_folder(spark, "sink_metrics"))
     metrics = R.batch_metrics(labelled_landing(spark, folder), DEFAULT_RULES, stamp=utc_now_iso)
     _replay_last_batch(layers, L.METRICS, metrics)
@@ -112,5 +116,6 @@ def publish_json(records: DataFrame, path: str | None = None, fields=TRANSACTION
 
 
 def sink_json_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish every Silver record's seven fields as one JSON line; returns lineage and payload."""
     path = run_folder(spark, "sink_json_records")
     return publish_json(to_silver(labelled_landing(spark, folder)), path)

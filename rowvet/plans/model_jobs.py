@@ -30,6 +30,7 @@ def training_rows(silver: DataFrame) -> DataFrame:
 
 
 def training_set(spark: SparkSession, folder: str) -> DataFrame:
+    """Amounts of the landing layer's VALID Silver records: the outlier model's training rows."""
     return training_rows(labelled_landing(spark, folder))
 
 
@@ -46,12 +47,14 @@ def fit_amount_model(spark: SparkSession, folder: str, silver: DataFrame | None
 
 
 def iforest_fit(spark: SparkSession, folder: str) -> DataFrame:
+    """The node table of an isolation forest fitted on the training amounts (100 trees, seed 42)."""
     model, train = fit_amount_model(spark, folder)
     train.unpersist()
     return model.node_table(spark)
 
 
 def iforest_threshold(spark: SparkSession, folder: str) -> DataFrame:
+    """The exact 0.95-quantile cut of the training scores and the share of rows above it."""
     model, train = fit_amount_model(spark, folder)
     return flagged_share(model.transform(train), model.threshold)
 
@@ -74,18 +77,21 @@ def saved_amount_model(spark: SparkSession, folder: str, name: str, silver: Data
 
 
 def iforest_predict(spark: SparkSession, folder: str) -> DataFrame:
+    """Score and outlier flag of every Silver record's amount, from the saved and reloaded forest."""
     silver = landing_silver(spark, folder)
     model, _ = saved_amount_model(spark, folder, "iforest_predict", silver)
     return model.transform(silver).select(*LINEAGE, "amount", "score", "ml_flag")
 
 
 def iforest_anomalous_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Per batch, the transaction IDs with at least one flagged amount."""
     silver = landing_silver(spark, folder)
     model, _ = saved_amount_model(spark, folder, "iforest_anomalous_ids", silver)
     return anomalous_ids(model.transform(silver))
 
 
 def flag_anomalous_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each Silver record shares an ID with a model outlier of its batch."""
     silver = landing_silver(spark, folder)
     model, _ = saved_amount_model(spark, folder, "flag_anomalous_keys", silver)
     out = flag_keys(silver, model)
@@ -93,6 +99,7 @@ def flag_anomalous_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def iforest_save_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Scores from the fitted forest and from its saved and reloaded copy, side by side."""
     silver = landing_silver(spark, folder)
     model, train = fit_amount_model(spark, folder, silver)
     train.unpersist()
@@ -106,6 +113,7 @@ def iforest_save_load(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def training_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Training rows of a fit and how many of them the new forest flags."""
     model, train = fit_amount_model(spark, folder)
     return model.transform(train).agg(
         F.count(F.lit(1)).alias("training_rows"), F.count_if("ml_flag").alias("flagged_rows")
@@ -129,6 +137,7 @@ def train_model(spark: SparkSession, silver: DataFrame, path: str) -> DataFrame:
 
 
 def train_iforest_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Fit, save and reload the amount model; report training rows, flagged rows and the cut."""
     out = train_model(spark, to_silver(labelled_landing(spark, folder)), run_folder(spark, "train_iforest_model"))
     out.count()
     return out

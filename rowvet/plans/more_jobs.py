@@ -42,12 +42,14 @@ EVENT_RULES = RuleSet(
 
 
 def rule_config_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Every stored rule configuration, validated: usable, or quarantined with its first problem."""
     return validate_configs(table(spark, folder, "rule_configs")).select(
         "config_id", "published_at", "ok", "error", "payment_methods", "statuses", "min_amount", "max_amount"
     )
 
 
 def rules_from_config(spark: SparkSession, folder: str, config_id: str) -> tuple[RuleSet, dict]:
+    """The default rule set with a stored configuration's value lists, and the configuration."""
     config = usable_config(table(spark, folder, "rule_configs"), config_id)
     return DEFAULT_RULES.with_config(config), config
 
@@ -68,10 +70,12 @@ def events_rule_check(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_distinct_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct transaction IDs per landed batch and overall."""
     return approx.approx_distinct_keys(parse_payload(landed_records(spark, folder), ID_ONLY))
 
 
 def approx_duplicate_flags(spark: SparkSession, folder: str) -> DataFrame:
+    """Prior-batch duplicate flags from a Bloom filter: no misses, few false alarms."""
     out = approx.approx_flag_duplicates(parse_payload(landed_records(spark, folder), ID_ONLY), seed=FAULT_SEED)
     return out.select(*LINEAGE, "batch_id", "transaction_id", "duplicate")
 
@@ -85,35 +89,42 @@ def clean_records(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def inject_missing(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean records with one of customer, amount, method or location nulled."""
     out = faults.inject_missing(clean_records(spark, folder), FAULT_SEED)
     return out.select(*LINEAGE, "fault_field", *TRANSACTION_FIELDS)
 
 
 def inject_invalid(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean records with one invalid value each."""
     out = faults.inject_invalid(clean_records(spark, folder), FAULT_SEED)
     return out.select(*LINEAGE, "fault_kind", *TRANSACTION_FIELDS)
 
 
 def inject_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean records as JSON with one expected key removed or an unexpected key added."""
     out = faults.inject_schema_drift(clean_records(spark, folder), FAULT_SEED)
     return out.select(*LINEAGE, "fault_kind", "payload")
 
 
 def inject_outlier(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean records with a high outlier amount."""
     return faults.inject_outlier(clean_records(spark, folder), FAULT_SEED).select(*LINEAGE, *TRANSACTION_FIELDS)
 
 
 def inject_duplicate(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean records, a share of them replaced by copies of earlier records."""
     out = faults.inject_duplicate(clean_records(spark, folder), 0.02, FAULT_SEED)
     return out.select(*LINEAGE, "batch_id", "copied", *TRANSACTION_FIELDS)
 
 
 def fault_mix(spark: SparkSession, folder: str, config_id: str = BASE_CONFIG) -> DataFrame:
+    """Clean records with one outcome each, drawn at a stored configuration's fault rates."""
     _, config = rules_from_config(spark, folder, config_id)
     return faults.inject_fault_mix(clean_records(spark, folder), config["quality_injection_rates"], FAULT_SEED)
 
 
 def inject_fault_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """The fault mix with lineage, batch, outcome label and JSON payload."""
     return fault_mix(spark, folder).select(*LINEAGE, "batch_id", "issue_type", "payload")
 
 
