@@ -58,6 +58,7 @@ class Monitor:
         model_path: str | None = None,
         batch_column: str | None = None,
         clock: Callable[[], str] = utc_now_iso,
+        key_state: bool = False,
     ):
         self.spark = spark
         self.layers = L.Layers(spark, root)
@@ -65,6 +66,7 @@ class Monitor:
         self.model_path = model_path
         self.batch_column = batch_column
         self.clock = clock
+        self.key_state = key_state
         self._model = None
         self._model_version = None
 
@@ -86,10 +88,11 @@ class Monitor:
     # -- one micro-batch ---------------------------------------------------
     def envelopes(self, batch_df: DataFrame, epoch_id: int) -> DataFrame:
         """Envelope rows with ``batch_id``, copies collapsed and re-deliveries dropped."""
+        carried = ["seen_before"] if "seen_before" in batch_df.columns else []
         if "value" in batch_df.columns:
             env = decode_envelope(batch_df)
         else:
-            env = batch_df.select(*ENVELOPE, *([self.batch_column] if self.batch_column else []))
+            env = batch_df.select(*ENVELOPE, *([self.batch_column] if self.batch_column else []), *carried)
         if self.batch_column:
             env = env.withColumn("batch_id", F.col(self.batch_column).cast("int"))
             if self.batch_column != "batch_id":
@@ -135,9 +138,17 @@ class Monitor:
         matched = matched.persist(StorageLevel.MEMORY_AND_DISK)
         return matched, matched.where(F.col("first_batch_id") < F.lit(int(first_batch)))
 
-    def label_batch(self, env: DataFrame, earlier: DataFrame) -> DataFrame:
+    def label_batch(self, env: DataFrame, earlier: DataFrame | None) -> DataFrame:
         checked = check_records(env, self.rules)
-        flagged = flag_duplicates(checked, self.rules.key, "batch_id", PRIOR_BATCH, history=earlier)
+        if earlier is None:
+            # Key state already marked keys of earlier batches; repeats inside this
+            # input still follow the prior-batch rule.
+            flagged = flag_duplicates(checked, self.rules.key, "batch_id", PRIOR_BATCH, out="__in_input")
+            flagged = flagged.withColumn(
+                "duplicate", F.coalesce(F.col("seen_before"), F.lit(False)) | F.col("__in_input")
+            ).drop("__in_input", "seen_before")
+        else:
+            flagged = flag_duplicates(checked, self.rules.key, "batch_id", PRIOR_BATCH, history=earlier)
         model = self.model()
         if model is not None:
             from rowvet.operators.iforest import flag_anomalous_keys
@@ -162,7 +173,11 @@ class Monitor:
         self.layers.write(L.SILVER, to_silver(clustered))
         self.layers.write(L.QUALITY_RESULTS, to_quality_results(clustered))
         self.layers.write(L.METRICS, batch_metrics(labelled, self.rules, stamp=self.clock))
-        fresh = merge_seen_keys(labelled, None, self.rules.key).join(matched.select("key"), "key", "left_anti")
+        fresh = merge_seen_keys(labelled.where(~F.col("duplicate")), None, self.rules.key)
+        if matched is not None:
+            fresh = fresh.join(matched.select("key"), "key", "left_anti")
+        # With key state, a re-run batch may append its keys again; readers keep the
+        # smallest first batch per key.
         self.layers.write(L.SEEN_KEYS, fresh, fresh=True)
         if self.batch_column is None:
             marks = env.groupBy("topic", "partition", "batch_id").agg(F.max("offset").alias("max_offset"))
@@ -175,8 +190,11 @@ class Monitor:
             if env.isEmpty():
                 return
             first_batch = env.agg(F.min("batch_id")).first()[0]
-            self.write_bronze(env)
-            matched, earlier = self.history(self._keys_of(env), first_batch)
+            self.write_bronze(env.drop("seen_before") if "seen_before" in env.columns else env)
+            if self.key_state:
+                earlier = None
+            else:
+                matched, earlier = self.history(self._keys_of(env), first_batch)
             labelled = self.label_batch(env, earlier).persist(StorageLevel.MEMORY_AND_DISK)
             self.write_outputs(labelled, matched, env)
         finally:
@@ -201,9 +219,23 @@ class Monitor:
         if not started and self.layers.has_output():
             raise RuntimeError(f"{self.layers.root} already holds output but has no stream checkpoint")
 
+    def with_key_state(self, source: DataFrame) -> DataFrame:
+        """The source with ``seen_before`` from the keyed state store (message or envelope rows)."""
+        from rowvet.operators.payload import parse_payload
+        from rowvet.streaming.key_state import mark_seen_keys
+        from pyspark.sql import types as T
+
+        env = decode_envelope(source) if "value" in source.columns else source
+        key_schema = T.StructType([T.StructField(self.rules.key, T.StringType())])
+        keyed = parse_payload(env, key_schema)
+        marked = mark_seen_keys(keyed, self.rules.key, list(LINEAGE), self.batch_column)
+        return marked.drop(self.rules.key)
+
     def start(self, source: DataFrame, available_now: bool = True, processing_time: str | None = None,
               query_name: str | None = None) -> StreamingQuery:
         self.check_root()
+        if self.key_state:
+            source = self.with_key_state(source)
         writer = (
             source.writeStream.foreachBatch(self.process_batch)
             .option("checkpointLocation", self.layers.checkpoint)

@@ -86,3 +86,26 @@ def test_out_of_order_offsets_are_kept_and_redeliveries_dropped(spark, small, sc
     assert silver.count() == messages.count()
     assert silver.select("topic", "partition", "offset").distinct().count() == messages.count()
     assert layers.read(L.BRONZE).count() == messages.count()
+
+
+@pytest.mark.parametrize("logical", [False, True])
+def test_key_state_matches_layer_lookup(spark, small, scratch, logical):
+    cols = ["topic", "partition", "offset", "batch_id", "quality_status", "quality_reason"]
+    if logical:
+        bronze = table(spark, small, "bronze_landing").where(F.col("batch_id") < 120)
+        _stage(bronze, scratch + "/in", [F.col("batch_id") < 60, F.col("batch_id") >= 60])
+
+        def source():
+            return spark.readStream.schema(BRONZE_SCHEMA).option("maxFilesPerTrigger", 1).parquet(scratch + "/in/*")
+        kwargs = {"batch_column": "batch_id"}
+    else:
+        messages = table(spark, small, "txn_messages")
+        _stage(messages, scratch + "/in", [F.col("offset") % 3 == i for i in range(3)])
+
+        def source():
+            return message_stream(spark, scratch + "/in/*")
+        kwargs = {}
+    by_layer = Monitor(spark, scratch + "/a", **kwargs).run_available(source())
+    by_state = Monitor(spark, scratch + "/b", key_state=True, **kwargs).run_available(source())
+    assert _rows(by_state.read(L.SILVER), cols) == _rows(by_layer.read(L.SILVER), cols)
+    assert _rows(by_state.read(L.SEEN_KEYS), ["key", "first_batch_id"]) == _rows(by_layer.read(L.SEEN_KEYS), ["key", "first_batch_id"])
