@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,10 +62,18 @@ def iforest_threshold(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_training_threshold(spark: SparkSession, folder: str) -> DataFrame:
-    """The cut from a mergeable quantile sketch (rank error at most 1e-4) instead of the exact one."""
+    """The cut from a mergeable quantile sketch (rank error at most 1e-4) instead of the exact one.
+
+    The sketch is asked for the lower order statistic of the exact cut's
+    interpolation (0-based rank ``floor(q * (n - 1))``): any value from it up to the
+    next order statistic flags the same rows as the exact cut.
+    """
     model, train = fit_amount_model(spark, folder)
     scored = train.withColumn("score", model.score_column(spark)).persist(StorageLevel.MEMORY_AND_DISK)
-    cut = approx_quantile(scored, "score", 1.0 - model.contamination, accuracy=10_000)
+    n = scored.count()
+    q = 1.0 - model.contamination
+    rank = math.floor(q * (n - 1))
+    cut = approx_quantile(scored, "score", min(1.0, (rank + 1) / n), accuracy=10_000)
     return flagged_share(scored, cut)
 
 
