@@ -67,6 +67,7 @@ class Monitor:
         self.batch_column = batch_column
         self.clock = clock
         self.key_state = key_state
+        self._cached: list[DataFrame] = []
         self._model = None
         self._model_version = None
 
@@ -115,9 +116,9 @@ class Monitor:
         marked = env.join(F.broadcast(marks), ["topic", "partition"], "left")
         below = F.col("__mark").isNotNull() & (F.col("offset") <= F.col("__mark"))
         candidates = marked.where(below).select(*LINEAGE).persist(StorageLevel.MEMORY_AND_DISK)
+        self._cached.append(candidates)
         n = candidates.count()
         if n == 0:
-            candidates.unpersist()
             return marked.drop("__mark")
         probe = F.broadcast(candidates) if n <= BROADCAST_KEYS else candidates
         landed = (
@@ -198,9 +199,10 @@ class Monitor:
             labelled = self.label_batch(env, earlier).persist(StorageLevel.MEMORY_AND_DISK)
             self.write_outputs(labelled, matched, env)
         finally:
-            for df in (labelled, matched, env):
+            for df in (labelled, matched, env, *self._cached):
                 if df is not None:
                     df.unpersist()
+            self._cached.clear()
 
     def _keys_of(self, env: DataFrame) -> DataFrame:
         from rowvet.operators.payload import parse_payload
