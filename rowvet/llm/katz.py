@@ -37,7 +37,8 @@ BITS = 21
 HOT = 1 << 16
 GOOD_TURING = 5
 BUCKET_TOKENS = 4_000_000
-CHUNK_TOKENS = 4_000_000
+CHUNK_TOKENS = 2_000_000
+REMEMBERED = 400_000
 END = b""
 PACKED = "bucket int, words boolean, keys binary, counts binary"
 
@@ -90,7 +91,7 @@ class Numbers(dict):
         self.hashes = model.hashes
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) >= 1_000_000:
+        if len(self) >= REMEMBERED:
             self.clear()
         h = np.uint64(word_hash(word))
         i = int(np.searchsorted(self.hashes, h))
@@ -153,10 +154,10 @@ def _numbered(words: DataFrame) -> Model:
     running = F.sum("types").over(Window.orderBy(F.desc("n")))
     least = sizes.withColumn("r", running).where(F.col("r") <= VOCABULARY).agg(F.min("n")).first()[0] or 1
     sums = words.agg(F.sum("n"), F.count("*"), F.sum((F.col("n") < least).cast("long"))).first()
-    head = words.where(F.col("n") >= least).toPandas()  # at most VOCABULARY rows
-    hashes = head["hash"].to_numpy(np.int64).view(np.uint64)
+    head = words.where(F.col("n") >= least).toArrow()  # at most VOCABULARY rows
+    hashes = head["hash"].to_numpy().view(np.uint64)
     order = np.argsort(hashes)
-    counts = head["n"].to_numpy(np.int64)[order]
+    counts = head["n"].to_numpy()[order]
     total = int(sums[0] or 0)
     return Model(
         hashes[order], np.append(counts, total - counts.sum()), total, int(sums[1]), int(sums[2] or 0),
@@ -263,12 +264,13 @@ def fit(texts: DataFrame, folder: str) -> tuple[Model, DataFrame]:
                 keys, counts = unpack_sorted(keys), unpack(counts, np.int64)
                 yield pa.RecordBatch.from_arrays([pa.array(keys[counts > hot].view(np.int64)), pa.array(counts[counts > hot])], ["k", "n"])
 
-    sums = pairs.mapInArrow(by_history, "h long, seen double, lower double").groupBy("h").agg(F.sum("seen"), F.sum("lower")).toPandas()
+    sums = pairs.mapInArrow(by_history, "h long, seen double, lower double").groupBy("h").agg(F.sum("seen").alias("seen"), F.sum("lower").alias("lower")).toArrow()
     seen, lower = np.zeros(len(model.counts)), np.zeros(len(model.counts))
-    seen[sums["h"]], lower[sums["h"]] = sums.iloc[:, 1], sums.iloc[:, 2]
+    seen[sums["h"].to_numpy()], lower[sums["h"].to_numpy()] = sums["seen"].to_numpy(), sums["lower"].to_numpy()
     model.backoff = np.log10(np.maximum(1 - seen, 1e-12) / np.maximum(1 - lower, 1e-12))
-    found = pairs.mapInArrow(hot_pairs, "k long, n long").toPandas().sort_values("k")  # under HOT rows
-    model.hot_pairs, model.hot_counts = found["k"].to_numpy(np.int64).view(np.uint64), found["n"].to_numpy(np.int64)
+    found = pairs.mapInArrow(hot_pairs, "k long, n long").orderBy("k").toArrow()  # under HOT rows
+    keys = found["k"].to_numpy()
+    model.hot_pairs, model.hot_counts = keys.view(np.uint64), found["n"].to_numpy()
     return model, table
 
 
