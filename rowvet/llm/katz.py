@@ -36,9 +36,9 @@ VOCABULARY = 1 << 20
 BITS = 21
 HOT = 1 << 16
 GOOD_TURING = 5
-BUCKET_TOKENS = 4_000_000
-CHUNK_TOKENS = 2_000_000
-REMEMBERED = 400_000
+BUCKET_TOKENS = 2_000_000
+CHUNK_TOKENS = 1_000_000
+REMEMBERED = 200_000
 END = b""
 PACKED = "bucket int, words boolean, keys binary, counts binary"
 
@@ -68,9 +68,10 @@ class Model:
 
     def single(self) -> np.ndarray:
         """P(w) by number; one token is set aside for words never seen."""
-        counts = self.counts.astype(float)
+        counts = self.counts + 0.0
         counts[-1] += 1
-        return counts / counts.sum()
+        counts /= counts.sum()
+        return counts
 
     def seen(self, pairs: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """P(w | h) of pairs with the given counts above 0."""
@@ -79,7 +80,7 @@ class Model:
 
     def log_pairs(self, pairs: np.ndarray, counts: np.ndarray) -> np.ndarray:
         history, word = (pairs >> np.uint64(BITS)).astype(np.int64), (pairs & np.uint64((1 << BITS) - 1)).astype(np.int64)
-        lower = self.backoff[history] + np.log10(self.single())[word]
+        lower = self.backoff[history] + np.log10(self.single()[word])
         return np.where(counts > 0, np.log10(np.maximum(self.seen(pairs, np.maximum(counts, 1)), 1e-300)), lower)
 
 
@@ -123,12 +124,13 @@ def _grouped_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple]]:
     """Rows in groups of about ``CHUNK_TOKENS`` tokens (at five bytes or more each)."""
     group, size = [], 0
     for batch in batches:
-        for row in zip(*(batch.column(i).to_pylist() for i in range(batch.num_columns))):
-            group.append(row)
-            size += len(row[-1] or b"")
-            if size >= 5 * CHUNK_TOKENS:
-                yield group
-                group, size = [], 0
+        for at in range(0, batch.num_rows, 64):  # so that few texts are held twice
+            for row in zip(*(c.to_pylist() for c in batch.slice(at, 64).columns)):
+                group.append(row)
+                size += len(row[-1] or b"")
+                if size >= 5 * CHUNK_TOKENS:
+                    yield group
+                    group, size = [], 0
     if group:
         yield group
 
