@@ -19,8 +19,10 @@ over the words not seen after h, so the probabilities after each h add up to 1.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import chain, count
 
 import numpy as np
 import pyarrow as pa
@@ -38,7 +40,6 @@ HOT = 1 << 16
 GOOD_TURING = 5
 BUCKET_TOKENS = 2_000_000
 CHUNK_TOKENS = 1_000_000
-REMEMBERED = 200_000
 END = b""
 PACKED = "bucket int, words boolean, keys binary, counts binary"
 
@@ -84,20 +85,30 @@ class Model:
         return np.where(counts > 0, np.log10(np.maximum(self.seen(pairs, np.maximum(counts, 1)), 1e-300)), lower)
 
 
-class Numbers(dict):
-    """Word -> its number, and the hash of words without one (for exact counts)."""
+def read_tokens(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Of a group of texts: each token's place among the distinct ones, their hashes, tokens per text."""
+    places: defaultdict[bytes, int] = defaultdict(count().__next__)
+    words = [tokens(text) for text in texts]
+    lengths = np.fromiter(map(len, words), np.int64, len(words))
+    at = np.fromiter(map(places.__getitem__, chain.from_iterable(words)), np.int32, int(lengths.sum()))
+    return at, np.fromiter(map(word_hash, places), np.uint64, len(places)), lengths
 
-    def __init__(self, model: Model):
-        super().__init__()
-        self.hashes = model.hashes
 
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= REMEMBERED:
-            self.clear()
-        h = np.uint64(word_hash(word))
-        i = int(np.searchsorted(self.hashes, h))
-        n = self[word] = i if i < len(self.hashes) and self.hashes[i] == h else len(self.hashes)
-        return n
+def numbers_of(hashes: np.ndarray, model: Model) -> np.ndarray:
+    """The number of each word, that of the common class for words without one."""
+    rare = len(model.hashes)
+    if not rare:
+        return np.zeros(len(hashes), np.uint64)
+    found = np.minimum(np.searchsorted(model.hashes, hashes), rare - 1)
+    return np.where(model.hashes[found] == hashes, found, rare).astype(np.uint64)
+
+
+def pairs_of(numbers: np.ndarray) -> np.ndarray:
+    """Each token's number behind that of the token before it.
+
+    Every text ends with the end token, which thus also opens the next one.
+    """
+    return np.concatenate([numbers[-1:], numbers[:-1]]) << np.uint64(BITS) | numbers
 
 
 def _bucket(keys: np.ndarray, buckets: int) -> np.ndarray:
@@ -140,12 +151,8 @@ def word_counts(texts: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in _grouped_texts(batches):
-            counts: dict[bytes, int] = {}
-            for (text,) in group:
-                for word in tokens(text):
-                    counts[word] = counts.get(word, 0) + 1
-            hashes = np.array([word_hash(w) for w in counts], np.uint64).view(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(hashes), pa.array(list(counts.values()), pa.int64())], ["hash", "n"])
+            at, hashes, _ = read_tokens([text for (text,) in group])
+            yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(np.bincount(at))], ["hash", "n"])
 
     return texts.mapInArrow(run, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n"))
 
@@ -167,20 +174,14 @@ def _numbered(words: DataFrame) -> Model:
     )
 
 
-def _pairs_of(text: bytes | None, numbers: Numbers) -> np.ndarray:
-    words = tokens(text)
-    n = np.fromiter(map(numbers.__getitem__, words), np.uint64, len(words))
-    return np.concatenate([[n[-1]], n[:-1]]) << np.uint64(BITS) | n  # the end token also opens the text
-
-
 def pair_counts(texts: DataFrame, model: Model) -> DataFrame:
     """The packed counts of every pair of tokens, one row per bucket."""
     shared = texts.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        numbers = Numbers(shared.value)
         for group in _grouped_texts(batches):
-            pairs, counts = np.unique(np.concatenate([_pairs_of(t, numbers) for (t,) in group]), return_counts=True)
+            at, hashes, _ = read_tokens([text for (text,) in group])
+            pairs, counts = np.unique(pairs_of(numbers_of(hashes, shared.value)[at]), return_counts=True)
             yield _packed(
                 [(b, False, pack_sorted(pairs[p]), pack(counts[p])) for b, p in _split(pairs, shared.value.buckets)]
             )
@@ -294,33 +295,29 @@ def score(docs: DataFrame, model: Model, table: DataFrame) -> DataFrame:
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         m = shared.value
-        numbers, rare = Numbers(m), len(m.hashes)
+        rare = len(m.hashes)
         log_counts = np.log10(m.counts + 1)
+        log_counts[rare] = 0  # their exact counts are looked up
         turn = 0
         for group in _grouped_texts(batches):
             ids = np.array([row[0] for row in group], np.int64)
+            at, hashes, lengths = read_tokens([row[1] for row in group])
+            n = numbers_of(hashes, m)[at]
+            owner = np.repeat(np.arange(len(group), dtype=np.uint32), lengths)
+            other = n == rare
+            words, word_rows = hashes[at[other]], owner[other]
             sums = np.zeros((len(SUMS), len(group)))
-            pairs, words, word_rows = [], [], []
-            for i, (_, text) in enumerate(group):
-                p = _pairs_of(text, numbers)
-                n = (p & np.uint64((1 << BITS) - 1)).astype(np.int64)
-                known = n[n < rare]
-                sums[:3, i] = len(n), len(known), log_counts[known].sum()
-                if len(known) < len(n):
-                    sums[3, i] = -(len(n) - len(known)) * np.log10(m.rare_types + 1)
-                    other = [word_hash(w) for w in tokens(text) if numbers[w] == rare]
-                    words += other
-                    word_rows += [i] * len(other)
-                pairs.append(p)
-            pair_rows = np.repeat(np.arange(len(group), dtype=np.uint32), [len(p) for p in pairs])
-            pairs = np.concatenate(pairs)
-            count = _lookup(pairs, m.hot_pairs, m.hot_counts)
-            hot = count > 0
-            sums[3] += np.bincount(pair_rows[hot], m.log_pairs(pairs[hot], count[hot]), len(group))
+            sums[0] = lengths
+            sums[1] = lengths - np.bincount(word_rows, minlength=len(group))
+            sums[2] = np.bincount(owner, log_counts[n.astype(np.int64)], len(group))
+            sums[3] = (sums[1] - lengths) * np.log10(m.rare_types + 1)
+            pairs, pair_rows = pairs_of(n), owner
+            times = _lookup(pairs, m.hot_pairs, m.hot_counts)
+            hot = times > 0
+            sums[3] += np.bincount(pair_rows[hot], m.log_pairs(pairs[hot], times[hot]), len(group))
             pairs, pair_rows = pairs[~hot], pair_rows[~hot]
             order = np.argsort(pairs, kind="stable")
             pairs, pair_rows = pairs[order], pair_rows[order]
-            words, word_rows = np.array(words, np.uint64), np.array(word_rows, np.uint32)
             order = np.argsort(words, kind="stable")
             words, word_rows = words[order], word_rows[order]
             by_pair, by_word = dict(_split(pairs, m.buckets)), dict(_split(words, m.buckets))
@@ -347,10 +344,10 @@ def score(docs: DataFrame, model: Model, table: DataFrame) -> DataFrame:
             row = {c: asked[c][i].as_py() for c in asked.column_names}
             ids = unpack(row["ids"], np.int64)
             sums = np.frombuffer(row["sums"]).reshape(len(SUMS), -1).copy() if row["sums"] else np.zeros((len(SUMS), len(ids)))
-            count = _lookup(unpack_sorted(row["words"]), *known[True])
+            times = _lookup(unpack_sorted(row["words"]), *known[True])
             at = unpack(row["word_rows"], np.uint32)
-            sums[1] += np.bincount(at, count > 0, len(ids))
-            sums[2] += np.bincount(at, np.log10(count + 1), len(ids))
+            sums[1] += np.bincount(at, times > 0, len(ids))
+            sums[2] += np.bincount(at, np.log10(times + 1), len(ids))
             pairs = unpack_sorted(row["pairs"])
             value = m.log_pairs(pairs, _lookup(pairs, *known[False]))
             sums[3] += np.bincount(unpack(row["pair_rows"], np.uint32), value, len(ids))
