@@ -59,7 +59,7 @@ def _features(text: str | None, known: dict[bytes, np.ndarray]) -> tuple[np.ndar
     return slots, (np.bincount(place, weights) / (weights.sum() + PRIOR)).astype(np.float32)
 
 
-def train(texts: list[str | None], labels: np.ndarray, epochs: int = 8, batch: int = 256, seed: int = 5) -> tuple[np.ndarray, float]:
+def train(texts: list[str | None], labels: np.ndarray, steps: int = 320, batch: int = 128, seed: int = 5) -> tuple[np.ndarray, float]:
     """Slot numbers and bias of a model fitted by Adam; both classes weigh the same.
 
     With only one class among the labels, the model gives every text that class's share.
@@ -76,46 +76,47 @@ def train(texts: list[str | None], labels: np.ndarray, epochs: int = 8, batch: i
     for ids, _ in rows:
         seen[ids] += 1
     common = seen >= MIN_TEXTS
-    rows = [(ids[common[ids]], share[common[ids]]) for ids, share in rows]
+    place = np.cumsum(common) - 1
+    rows = [(place[ids[common[ids]]], share[common[ids]]) for ids, share in rows]
+    size = int(common.sum())
     weight = np.where(labels == 1, 0.5 / positive, 0.5 / (1 - positive))
     rng = np.random.default_rng(seed)
-    vectors = rng.normal(0, 0.1, (SLOTS, WIDTH)).astype(np.float32)
+    vectors = rng.normal(0, 0.1, (size, WIDTH)).astype(np.float32)
     classes = rng.normal(0, 0.1, (2, WIDTH)).astype(np.float32)
     bias = np.zeros(2, np.float32)
     params = [vectors, classes, bias]
     first, second = [np.zeros_like(p) for p in params], [np.zeros_like(p) for p in params]
-    steps = 0
-    for epoch in range(epochs):
-        order = rng.permutation(len(rows))
-        for start in range(0, len(rows), batch):
-            pick = order[start : start + batch]
-            ids = np.concatenate([rows[i][0] for i in pick])
-            share = np.concatenate([rows[i][1] for i in pick])
-            owner = np.repeat(np.arange(len(pick)), [len(rows[i][0]) for i in pick])
-            mean = np.stack(
-                [np.bincount(owner, vectors[ids, k] * share, len(pick)) for k in range(WIDTH)], axis=1
-            )
-            logits = mean @ classes.T + bias
-            odds = np.exp(logits - logits.max(axis=1, keepdims=True))
-            error = odds / odds.sum(axis=1, keepdims=True)
-            error[np.arange(len(pick)), labels[pick]] -= 1
-            error *= (weight[pick] / len(pick))[:, None]
-            back = error @ classes
-            gradient = [
-                np.stack([np.bincount(ids, share * back[owner, k], SLOTS) for k in range(WIDTH)], axis=1),
-                error.T @ mean,
-                error.sum(axis=0),
-            ]
-            steps += 1
-            vectors *= 1 - DECAY
-            rate = 0.1 * (1 - epoch / epochs)
-            for p, g, m, v in zip(params, gradient, first, second):
-                m += 0.1 * (g - m)
-                v += 0.01 * (g * g - v)
-                p -= rate * (m / (1 - 0.9**steps)) / (np.sqrt(v / (1 - 0.99**steps)) + 1e-6)
+    queue = np.zeros(0, int)
+    for step in range(1, steps + 1):
+        if len(queue) < min(batch, len(rows)):
+            queue = rng.permutation(len(rows))
+        pick, queue = queue[:batch], queue[batch:]
+        ids = np.concatenate([rows[i][0] for i in pick])
+        share = np.concatenate([rows[i][1] for i in pick])
+        owner = np.repeat(np.arange(len(pick)), [len(rows[i][0]) for i in pick])
+        mean = np.stack(
+            [np.bincount(owner, vectors[ids, k] * share, len(pick)) for k in range(WIDTH)], axis=1
+        )
+        logits = mean @ classes.T + bias
+        odds = np.exp(logits - logits.max(axis=1, keepdims=True))
+        error = odds / odds.sum(axis=1, keepdims=True)
+        error[np.arange(len(pick)), labels[pick]] -= 1
+        error *= (weight[pick] / len(pick))[:, None]
+        back = error @ classes
+        gradient = [
+            np.stack([np.bincount(ids, share * back[owner, k], size) for k in range(WIDTH)], axis=1),
+            error.T @ mean,
+            error.sum(axis=0),
+        ]
+        vectors *= 1 - DECAY
+        rate = 0.1 * (1 - (step - 1) / steps)
+        for p, g, m, v in zip(params, gradient, first, second):
+            m += 0.1 * (g - m)
+            v += 0.01 * (g * g - v)
+            p -= rate * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.99**step)) + 1e-6)
     difference = classes[1] - classes[0]
-    vectors[~common] = 0
-    return (vectors @ difference).astype(np.float32), float(bias[1] - bias[0])
+    slots[common] = vectors @ difference
+    return slots, float(bias[1] - bias[0])
 
 
 class WordScores(dict):
