@@ -96,11 +96,13 @@ def _similar(common: Column, n_a: Column, n_b: Column, percent: int) -> Column:
     return 100 * common >= percent * (n_a + n_b - common)
 
 
-def _open_pairs(members: DataFrame, compared: DataFrame, groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _open_pairs(
+    members: DataFrame, classes: DataFrame, compared: DataFrame, groups: DataFrame, sets: DataFrame, percent: int
+) -> DataFrame:
     """Pairs of a bucket in different groups that may still be similar enough."""
     grouped = members.join(groups, F.col("id") == F.col("node"), "left").withColumn("group", F.coalesce("root", "id"))
     split = grouped.groupBy("key").agg(F.min("group").alias("g"), F.max("group").alias("h")).where("g != h")
-    left = grouped.join(split, "key", "left_semi").select("key", "id", "hub", "group", "keys").checkpoint()
+    left = grouped.join(split, "key", "left_semi").select("key", "id", "hub", "group").checkpoint()
 
     # Of each text: its shingles that occur in another text of these buckets.
     elements = sets.join(left, "id", "left_semi").select("id", F.explode("shingles").alias("s"))
@@ -109,7 +111,7 @@ def _open_pairs(members: DataFrame, compared: DataFrame, groups: DataFrame, sets
     sizes = sets.select("id", F.size("shingles").alias("n")).join(counts, "id")
     with_hub = compared.select(F.col("a").alias("id"), F.col("b").alias("hub"), "common")
     rows = (
-        left.join(sizes, "id")
+        left.join(sizes.join(classes.select("id", "keys"), "id"), "id")
         .join(with_hub, ["id", "hub"], "left")
         # The hub has all its shingles in common with itself; those no other text has don't matter.
         .withColumn("in_hub", F.when(F.col("id") == F.col("hub"), F.col("n_shared")).otherwise(F.coalesce("common", F.lit(0))))
@@ -145,7 +147,7 @@ def near_duplicates(
     sketches = texts.mapInArrow(_sketches(words), "id long, n long, digest binary, keys array<long>").checkpoint()
     classes = sketches.where("n > 0").groupBy("digest").agg(F.min("id").alias("id"), F.first("keys").alias("keys"))
 
-    entries = classes.select("id", "keys", F.explode("keys").alias("key"))
+    entries = classes.select("id", F.explode("keys").alias("key"))
     hubs = entries.groupBy("key").agg(F.min("id").alias("hub"), F.max("id").alias("_last")).where("hub != _last")
     members = entries.join(hubs.drop("_last"), "key").checkpoint()
     ids = members.select("id").distinct()
@@ -160,7 +162,7 @@ def near_duplicates(
     similar = _similar(F.col("common"), F.col("n_a"), F.col("n_b"), percent)
     links = compared.where(similar).select("a", "b")
     groups = components(links)
-    more = _compare(_open_pairs(members, compared, groups, sets, percent), sets).where(similar).select("a", "b")
+    more = _compare(_open_pairs(members, classes, compared, groups, sets, percent), sets).where(similar).select("a", "b")
     groups = components(groups.toDF("a", "b").union(more))
 
     named = classes.select(F.col("digest").alias("_digest"), F.col("id").alias("_class")).join(
