@@ -4,8 +4,9 @@ Spark's ``from_json`` is lenient: it accepts single quotes and ignores text afte
 the value.  To test that a payload is exactly one JSON object we parse it inside
 a two-element array whose second element is a fixed marker object, with single
 quotes disabled.  Trailing text, a second value or truncation break the array,
-so the parse fails or the marker is missing.  Known gaps: a bare ``+INF`` number
-is accepted, and a payload that forges the marker could pass.
+so the parse fails or the marker is missing.  The reader also takes ``+INF``, ``-INF``
+and ``+Infinity`` as numbers; these are refused.  A payload that forges the marker
+could pass.
 """
 
 from __future__ import annotations
@@ -22,7 +23,16 @@ _STRICT_OPTIONS = {"allowSingleQuotes": "false", "mode": "PERMISSIVE"}
 def strict_parse(raw: Column) -> Column:
     """The payload parsed strictly inside the marker array (see the module docstring)."""
     wrapped = F.concat(F.lit("["), raw, F.lit(',{"' + _MARKER_KEY + '":0}]'))
-    return F.from_json(wrapped, "array<map<string,string>>", _STRICT_OPTIONS)
+    parsed = F.from_json(wrapped, "array<map<string,string>>", _STRICT_OPTIONS)
+    suspect = raw.contains("INF") | raw.contains("+Infinity")
+    outside_strings = F.regexp_replace(raw, r'"[^"\\]*+(?:\\.[^"\\]*+)*+"', '""')
+    return F.when(~(suspect & outside_strings.rlike(r"INF|\+Infinity")), parsed)
+
+
+def bare_nan(payload: Column, name: str, value: Column) -> Column:
+    """``payload`` with a NaN number written bare, where Spark's writer quotes it."""
+    quoted, bare = f'"{name}":"NaN"', f'"{name}":NaN'
+    return F.when(F.isnan(value), F.replace(payload, F.lit(quoted), F.lit(bare))).otherwise(payload)
 
 
 def keys_of_parsed(parsed: Column) -> Column:

@@ -51,6 +51,13 @@ def _kind_ok(t: Column, kind: str) -> Column:
     return t.isin("ARRAY<STRING>", "ARRAY<VOID>")
 
 
+def _holds_null(v: Column, path: str, kind: str) -> Column:
+    """Whether a list of strings has a null among its elements."""
+    if kind != STRINGS:
+        return F.lit(False)
+    return F.coalesce(F.exists(F.try_variant_get(v, f"$.{path}", "array<string>"), lambda x: x.isNull()), F.lit(False))
+
+
 def validate_configs(configs: DataFrame, body: str = "body") -> DataFrame:
     """One row per configuration: ``ok``, ``error`` and the typed rule values (null unless ok)."""
     raw = F.col(body)
@@ -63,7 +70,7 @@ def validate_configs(configs: DataFrame, body: str = "body") -> DataFrame:
         node = _at(v, path)
         problems.append(
             F.when(node.isNull(), F.lit(f"Missing key: {path}"))
-            .when(~_kind_ok(F.schema_of_variant(node), kind), F.lit(f"Bad value: {path}"))
+            .when(~_kind_ok(F.schema_of_variant(node), kind) | _holds_null(v, path, kind), F.lit(f"Bad value: {path}"))
         )
     error = F.coalesce(*problems)
     ok = error.isNull()

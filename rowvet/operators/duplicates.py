@@ -163,9 +163,11 @@ def merge_seen_keys(
 
 def new_seen_keys(batch_df: DataFrame, seen: DataFrame, key: str = "transaction_id",
                   batch: str = "batch_id") -> DataFrame:
-    """Keys of ``batch_df`` absent from ``seen``, with their first batch in ``batch_df``."""
+    """Keys whose first batch in ``batch_df`` is smaller than in ``seen``, or that it lacks."""
     fresh = merge_seen_keys(batch_df, None, key, batch)
-    return fresh.join(seen.select("key"), "key", "left_anti")
+    stored = seen.select(F.col("key").alias("_key"), F.col("first_batch_id").alias("_first"))
+    known = (F.col("key") == F.col("_key")) & (F.col("_first") <= F.col("first_batch_id"))
+    return fresh.join(stored, known, "left_anti")
 
 
 def flag_history(

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowvet.functions.draws import choice_index, uniform
+from rowvet.functions.json import bare_nan
 from rowvet.schemas import LINEAGE, TRANSACTION_FIELDS
 from rowvet.session import checkpoint_root
 
@@ -76,7 +77,8 @@ def inject_outlier(df: DataFrame, seed: int = 42, identity: Sequence[str] = LINE
 
 def json_of(cols: Mapping[str, Column]) -> Column:
     """One JSON object of ``cols`` in order, nulls written as null."""
-    return F.to_json(F.struct(*[c.alias(k) for k, c in cols.items()]), {"ignoreNullFields": "false"})
+    payload = F.to_json(F.struct(*[c.alias(k) for k, c in cols.items()]), {"ignoreNullFields": "false"})
+    return bare_nan(payload, "amount", cols["amount"]) if "amount" in cols else payload
 
 
 def drift_payload(seed: int, identity: Sequence[str] = LINEAGE) -> tuple[Column, Column]:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rowvet.functions.json import schema_message, with_strict_keys
+from rowvet.functions.json import bare_nan, schema_message, with_strict_keys
 from rowvet.functions.text import decode_utf8
 from rowvet.schemas import LINEAGE, TRANSACTION_FIELDS, TRANSACTION_SCHEMA
 
@@ -62,6 +62,8 @@ def parse_payload(
 
 def to_json_payload(df: DataFrame, fields: Sequence[str] = TRANSACTION_FIELDS) -> DataFrame:
     """Add ``payload``: one JSON object of ``fields`` in order, nulls written as null."""
-    return df.withColumn(
-        "payload", F.to_json(F.struct(*[F.col(c) for c in fields]), {"ignoreNullFields": "false"})
-    )
+    payload = F.to_json(F.struct(*[F.col(c) for c in fields]), {"ignoreNullFields": "false"})
+    for name, kind in df.select(*fields).dtypes:
+        if kind in ("double", "float"):
+            payload = bare_nan(payload, name, F.col(name))
+    return df.withColumn("payload", payload)

@@ -119,7 +119,10 @@ class Layers:
             rows.select("*", stamp).write.mode("append").parquet(self.path(layer))
         elif layer == SEEN_KEYS:
             if not fresh and has_files(self.spark, self.path(layer)):
-                rows = rows.join(self.read_raw(SEEN_KEYS).select("key"), "key", "left_anti")
+                # An earlier batch may arrive later; its smaller number must still be stored.
+                stored = self.read_raw(SEEN_KEYS).select(F.col("key").alias("_key"), F.col("first_batch_id").alias("_first"))
+                known = (F.col("key") == F.col("_key")) & (F.col("_first") <= F.col("first_batch_id"))
+                rows = rows.join(stored, known, "left_anti")
             rows.write.mode("append").parquet(self.path(layer))
         else:
             if sizes is not None:

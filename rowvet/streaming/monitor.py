@@ -176,7 +176,9 @@ class Monitor:
         self.layers.write(L.METRICS, batch_metrics(labelled, self.rules, stamp=self.clock))
         fresh = merge_seen_keys(labelled.where(~F.col("duplicate")), None, self.rules.key)
         if matched is not None:
-            fresh = fresh.join(matched.select("key"), "key", "left_anti")
+            stored = matched.select(F.col("key").alias("_key"), F.col("first_batch_id").alias("_first"))
+            known = (F.col("key") == F.col("_key")) & (F.col("_first") <= F.col("first_batch_id"))
+            fresh = fresh.join(stored, known, "left_anti")
         # With key state, a re-run batch may append its keys again; readers keep the
         # smallest first batch per key.
         self.layers.write(L.SEEN_KEYS, fresh, fresh=True)

@@ -41,8 +41,6 @@ def landing(request, spark, data_root):
 def test_schema_check_matches_python(landing):
     rows = check_schema(collapse_copies(landing)).select("raw_json", "schema_error").collect()
     bad = [(r.raw_json, r.schema_error) for r in rows if _strict_message(r.raw_json) != r.schema_error]
-    # A bare +INF number is accepted by Spark's reader and rejected by Python's.
-    bad = [b for b in bad if "+INF" not in (b[0] or "")]
     assert bad == []
 
 
