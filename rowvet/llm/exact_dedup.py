@@ -58,10 +58,8 @@ def exact_duplicates(
         .join(candidates, "_slot", "left")
         .withColumn(
             "_key",
-            # A text alone in its group needs no content hash; its own id keeps it apart.
-            F.when(F.col("_recurs"), F.sha2("_bare", 256)).otherwise(
-                F.concat(F.lit("id "), F.coalesce(F.col("_id").cast("string"), F.lit("null")))
-            ),
+            # A text alone with its length and prefix needs no hash of its content.
+            F.when(F.col("_recurs"), F.sha2("_bare", 256)).otherwise(F.concat_ws(" ", "_len", "_prefix")),
         )
         .drop("_bare", "_slot", "_recurs", "_prefix", "_len")
         .checkpoint()  # a few values per document; texts are read once for the hashes

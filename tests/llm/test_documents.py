@@ -38,6 +38,11 @@ def test_exact_duplicates(make_docs, odd_texts):
         assert (got[i]["keep_id"], got[i]["group_size"], got[i]["kept"]) == (keep, len(group), i == keep)
 
 
+def test_rows_that_share_an_id_but_no_text_stay_apart(make_docs):
+    docs = make_docs(["one text", "another text"]).withColumn("doc_id", F.lit(4).cast("long"))
+    assert [tuple(r) for r in exact_duplicates(docs).collect()] == [(4, 4, 1, True)] * 2
+
+
 def test_quality_counts(make_docs, odd_texts):
     texts = [*odd_texts, "a b c d e f a b c d e x a b c d e", "#a|\n x\n#a|\nx \n x"]
     got = by_id(quality_rules(make_docs(texts)))
