@@ -26,8 +26,8 @@ def decode_envelope(messages: DataFrame, value: str = "value") -> DataFrame:
 def collapse_copies(df: DataFrame, keys: Sequence[str] = LINEAGE) -> DataFrame:
     """One row per record identity; rows sharing ``keys`` are copies of one record.
 
-    Planned as a hash aggregate with a map-side partial step, so a large group of
-    copies collapses before the shuffle.
+    Each task first collapses the copies it reads, so a large group of copies is not
+    shuffled whole.  Drop wide columns before: all that are left go through a sort.
     """
     return df.dropDuplicates(list(keys))
 

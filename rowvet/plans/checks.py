@@ -27,8 +27,9 @@ def landed_records(spark: SparkSession, folder: str) -> DataFrame:
     return collapse_copies(table(spark, folder, "bronze_landing"))
 
 
-def parsed_records(spark: SparkSession, folder: str) -> DataFrame:
-    return parse(landed_records(spark, folder))
+def parsed_records(spark: SparkSession, folder: str, schema: T.StructType = TRANSACTION_SCHEMA) -> DataFrame:
+    """The payload fields of each landed record; payload texts are parsed first and not shuffled."""
+    return collapse_copies(parse(table(spark, folder, "bronze_landing"), schema).drop("raw_json"))
 
 
 def labelled_landing(spark: SparkSession, folder: str, scope: str = D.PRIOR_BATCH) -> DataFrame:
@@ -48,8 +49,8 @@ def bronze_retry_copies_removed(spark: SparkSession, folder: str) -> DataFrame:
 
 def check_schema(spark: SparkSession, folder: str) -> DataFrame:
     """Schema message of each landed record: malformed JSON, missing keys, unexpected keys, or null."""
-    out = add_schema_error(landed_records(spark, folder))
-    return out.select(*LINEAGE, "schema_error")
+    out = add_schema_error(table(spark, folder, "bronze_landing"))
+    return collapse_copies(out.select(*LINEAGE, "schema_error"))
 
 
 def parse_payload(spark: SparkSession, folder: str) -> DataFrame:
@@ -118,7 +119,7 @@ def label_records_any_earlier(spark: SparkSession, folder: str) -> DataFrame:
 
 def _ids(spark: SparkSession, folder: str) -> DataFrame:
     """Landed records with only the transaction ID parsed (a narrow JSON read)."""
-    return parse(landed_records(spark, folder), ID_ONLY)
+    return parsed_records(spark, folder, ID_ONLY)
 
 
 def flag_duplicates(spark: SparkSession, folder: str) -> DataFrame:
@@ -140,8 +141,8 @@ def distinct_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 def flag_history_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """txn_messages records (re-deliveries collapsed) against the landed history's IDs."""
-    messages = collapse_copies(decode(table(spark, folder, "txn_messages")))
-    records = parse(messages, ID_ONLY)
+    messages = parse(decode(table(spark, folder, "txn_messages")), ID_ONLY)
+    records = collapse_copies(messages.drop("raw_json"))
     history = parse(table(spark, folder, "bronze_landing"), ID_ONLY)
     out = D.flag_history(records, history)
     return out.select(*LINEAGE, "transaction_id", "in_history", F.col("first_batch_id").cast("int"))

@@ -47,8 +47,10 @@ def label_records(
     ``missing_field``, the rule flags, ``duplicate`` and ``ml_anomaly`` when a
     model is given), which metrics need and Silver does not store.
     """
-    records = collapse_copies(bronze, identity) if collapse else bronze
-    checked = check_records(records, rules, schema)
+    # Payload texts are parsed before copies collapse, so no shuffle carries them.
+    checked = check_records(bronze, rules, schema).drop("raw_json")
+    if collapse:
+        checked = collapse_copies(checked, identity)
     # First occurrences do not change when exact copies collapse, so they come from
     # the uncollapsed rows with only the key parsed.
     key_only = T.StructType([schema[rules.key]])

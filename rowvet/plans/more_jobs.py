@@ -11,11 +11,10 @@ from rowvet.operators import approx, faults
 from rowvet.operators import reports as R
 from rowvet.operators.configs import usable_config, validate_configs
 from rowvet.operators.duplicates import flag_duplicates
-from rowvet.operators.payload import parse_payload
 from rowvet.operators.rules import (
     AllowedValuesRule, BoundRule, DEFAULT_RULES, RuleSet, VALID, apply_rule_set, label,
 )
-from rowvet.plans.checks import ID_ONLY, labelled_landing, landed_records
+from rowvet.plans.checks import ID_ONLY, labelled_landing, parsed_records
 from rowvet.plans.labelling import label_records, to_silver
 from rowvet.schemas import LINEAGE, TRANSACTION_FIELDS
 from rowvet.session import run_folder
@@ -71,12 +70,12 @@ def events_rule_check(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_distinct_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct transaction IDs per landed batch and overall."""
-    return approx.approx_distinct_keys(parse_payload(landed_records(spark, folder), ID_ONLY))
+    return approx.approx_distinct_keys(parsed_records(spark, folder, ID_ONLY))
 
 
 def approx_duplicate_flags(spark: SparkSession, folder: str) -> DataFrame:
     """Prior-batch duplicate flags from a Bloom filter: no misses, few false alarms."""
-    out = approx.approx_flag_duplicates(parse_payload(landed_records(spark, folder), ID_ONLY), seed=FAULT_SEED)
+    out = approx.approx_flag_duplicates(parsed_records(spark, folder, ID_ONLY), seed=FAULT_SEED)
     return out.select(*LINEAGE, "batch_id", "transaction_id", "duplicate")
 
 

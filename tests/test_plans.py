@@ -2,7 +2,9 @@
 
 import re
 
-from rowvet.plans.checks import flag_duplicates, label_records
+import pytest
+
+from rowvet.plans.checks import check_missing, check_schema, flag_duplicates, label_records
 
 
 def _plan(df):
@@ -24,3 +26,11 @@ def test_duplicate_flags_read_only_needed_columns(spark, small):
 def test_labelling_parses_the_strict_form_once(spark, small):
     plan = label_records(spark, small)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("from_json(ArrayType(MapType") == 1
+
+
+@pytest.mark.parametrize("job", [check_missing, check_schema, flag_duplicates, label_records])
+def test_no_shuffle_carries_payload_texts(spark, small, job):
+    formatted = spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+    plan = job(spark, small)._jdf.queryExecution().explainString(formatted)
+    shuffled = re.findall(r"\) Exchange\s+Input \[\d+\]: \[(.*?)\]\n", plan)
+    assert shuffled and not any("raw_json" in columns for columns in shuffled)
