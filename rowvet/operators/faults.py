@@ -109,10 +109,9 @@ def earlier_count(df: DataFrame, counted: Column, order: Sequence[str], identity
     """
     spark = df.sparkSession
     checkpoint_root(spark)
-    parts = max(1, df.rdd.getNumPartitions())
     narrow = df.select(*identity, *[c for c in order if c not in identity], counted.cast("long").alias("__c"))
     ranged = (
-        narrow.repartitionByRange(parts, *order)
+        narrow.repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .select("*", F.spark_partition_id().alias("__pid"), F.monotonically_increasing_id().alias("__mid"))
         .checkpoint(eager=True)

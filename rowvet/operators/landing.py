@@ -18,6 +18,9 @@ def remove_retried_copies(spark: SparkSession, path: str, schema=BRONZE_SCHEMA,
     in its smallest batch.  Only batches touched by copies are rewritten; their
     new content is checkpointed first, so the overwrite never reads the files it
     replaces.  Returns the layer read back.
+
+    No files are deleted: a batch that holds nothing but copies of an earlier batch's
+    records keeps them until its folder is removed by hand.
     """
     checkpoint_root(spark)
     layer = read_parquet(spark, path, schema)

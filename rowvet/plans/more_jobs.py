@@ -3,6 +3,8 @@ fault injection and the report page."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -147,7 +149,8 @@ def fault_injection_run(spark: SparkSession, folder: str) -> DataFrame:
 def dashboard_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Refresh every report panel from rebuilt layers labelled with a trained model.
 
-    Returns one row per panel with its row count; each panel is its own query.
+    Each panel is written as a table of its own under ``panels`` of the run folder.
+    Returns their rows: the panel's name and the row as JSON (null values left out).
     """
     from rowvet.plans.layer_jobs import rebuild_layers
     from rowvet.plans.model_jobs import saved_amount_model
@@ -164,8 +167,13 @@ def dashboard_refresh(spark: SparkSession, folder: str) -> DataFrame:
         "problem_rows": R.problem_rows(silver),
         "recent": R.recent(silver, 20),
     }
-    rows = [(name, df.count()) for name, df in panels.items()]
-    return spark.createDataFrame(rows, "panel string, rows bigint")
+    for name, df in panels.items():
+        df.write.parquet(f"{layers.root}/panels/{name}")
+    contents = [
+        spark.read.parquet(f"{layers.root}/panels/{name}").select(F.lit(name).alias("panel"), F.to_json(F.struct("*")).alias("content"))
+        for name in panels
+    ]
+    return reduce(DataFrame.union, contents)
 
 
 # Reference SQL (DuckDB) for events_rule_check, over the events table.
