@@ -1,9 +1,10 @@
 """The main text of web pages, without the template of their site.
 
-Every page is parsed once into text blocks.  The element subtrees outside its article
-are hashed, and Spark counts on how many pages of a host each occurs.  Subtrees recurring
-across many pages are template text and are deleted, as are elements whose tag, role or class
-names them as navigation, notice, advert, form, comment or the like.
+Every page is parsed once into text blocks.  The element subtrees that neither lie in its
+article nor hold it are hashed, and Spark counts on how many different pages of a host each
+occurs.  Subtrees recurring across many pages are template text and are deleted, as are
+elements whose tag, role or class names them as navigation, notice, advert, form, comment or
+the like.  Copies of a page count as one, so that an article found at many addresses is kept.
 """
 
 from __future__ import annotations
@@ -45,6 +46,8 @@ ENDS = {
     "option": ({"option"}, {"select"}),
 }
 ARTICLE = frozenset(("article", "main"))
+#: Elements that hold the whole page, and so are never template text.
+WHOLE = frozenset(("html", "body"))
 
 
 class PageParser(HTMLParser):
@@ -67,7 +70,7 @@ class PageParser(HTMLParser):
         if tag not in INLINE:
             self.flush()
             inside = self.blocks[first:]
-            if inside and not article:
+            if inside and tag not in WHOLE and not article and not any(b[1] for b in inside):
                 h = xxhash.xxh64_intdigest("\n".join([tag, *(b[0] for b in inside)])) - (1 << 63)
                 for block in inside:
                     block[2].append(h)
@@ -99,7 +102,7 @@ class PageParser(HTMLParser):
             dropped = (
                 tag in ASIDE
                 and not (tag == "header" and article)
-                or tag not in ARTICLE | {"body", "html"}
+                or tag not in ARTICLE | WHOLE
                 and (not NAMES.isdisjoint(names) or given.get("role") in ROLES or "hidden" in given)
             )
         self.open.append((tag, dropped, article or tag in ARTICLE and not dropped, len(self.blocks)))
@@ -131,7 +134,7 @@ def main_text(
     Where a page has an article (``article`` or ``main`` element with text), its text is
     the blocks of that; otherwise all blocks outside dropped elements and template
     subtrees.  A subtree is template text when it occurs on over ``share`` of the host's pages
-    and on ``min_pages`` at least.  White space in a block becomes one space; blocks are
+    and on ``min_pages`` at least, pages with the same text counting once.  White space in a block becomes one space; blocks are
     joined by an empty line.  Null, empty and text-free pages give an empty text.  Pages
     without a URL form one host.
     """
@@ -148,20 +151,21 @@ def main_text(
     )
     has_article = F.exists("_blocks", lambda b: b["article"])
     kept = F.when(has_article, F.filter("_blocks", lambda b: b["article"])).otherwise(F.col("_blocks"))
-    parsed = parsed.select(F.monotonically_increasing_id().alias("_row"), "_id", "_url", "_host", "_blocks", kept.alias("_kept")).checkpoint()
+    page = F.xxhash64(F.transform("_blocks", lambda b: b["text"])).alias("_page")
+    parsed = parsed.select(F.monotonically_increasing_id().alias("_row"), "_id", "_url", "_host", page, "_blocks", kept.alias("_kept")).checkpoint()
 
     subtrees = parsed.select(
-        "_row", "_host", F.explode(F.array_distinct(F.flatten(F.transform("_blocks", lambda b: b["subtrees"])))).alias("_subtree")
+        "_row", "_host", "_page", F.explode(F.array_distinct(F.flatten(F.transform("_blocks", lambda b: b["subtrees"])))).alias("_subtree")
     )
-    pages_of = parsed.groupBy(F.col("_host").alias("_h")).agg(F.count("*").alias("_pages"))
-    template = subtrees.groupBy("_host", "_subtree").agg(F.count("*").alias("_n")).where(F.col("_n") >= min_pages)
+    pages_of = parsed.groupBy(F.col("_host").alias("_h")).agg(F.count_distinct("_page").alias("_pages"))
+    template = subtrees.groupBy("_host", "_subtree").agg(F.count_distinct("_page").alias("_n")).where(F.col("_n") >= min_pages)
     template = template.join(pages_of, F.col("_host") == F.col("_h")).where(F.col("_n") > share * F.col("_pages"))
     removed = (
         subtrees.join(template.select("_host", "_subtree"), ["_host", "_subtree"])
         .groupBy(F.col("_row").alias("_of"))
         .agg(F.collect_set("_subtree").alias("_removed"))  # at most the elements of one page
     )
-    rows = parsed.drop("_blocks").join(removed, F.col("_row") == F.col("_of"), "left")
+    rows = parsed.drop("_blocks", "_page").join(removed, F.col("_row") == F.col("_of"), "left")
     left = F.filter("_kept", lambda b: ~F.coalesce(F.arrays_overlap(b["subtrees"], F.col("_removed")), F.lit(False)))
     text = F.array_join(F.transform(left, lambda b: b["text"]), "\n\n")
     return rows.select(F.col("_id").alias(id_col), F.col("_url").alias(url_col), text.alias("text")).withColumn(

@@ -61,3 +61,13 @@ def test_main_text(spark):
     assert (got[1]["text"], got[2]["text"], got[3]["text"]) == ("", "", "a < b < c d")
     assert got[12]["text"] == "Story 2 a\n\nStory 2 b"
     assert got[12]["n_chars"] == len(got[12]["text"]) and len(got) == len(rows)
+
+
+def test_copies_of_a_page_keep_their_text(spark):
+    # Made-up pages: ten copies of each kind on its host, and on one host a template around other stories.
+    article = "<body><div><p>Menu</p><article><p>Long story</p></article></div></body>"
+    plain = "<body><div><p>Short story</p></div></body>"
+    rows = [(i, "https://a.example/p", article) for i in range(10)] + [(10 + i, "https://b.example/p", plain) for i in range(10)]
+    rows += [(20 + i, "https://c.example/p", f"<body><div>Welcome</div><p>Story {max(i, 9)}</p></body>") for i in range(20)]
+    got = {r["page_id"]: r["text"] for r in main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert [got[i] for i in range(40)] == ["Long story"] * 10 + ["Short story"] * 10 + [f"Story {max(i, 9)}" for i in range(20)]
