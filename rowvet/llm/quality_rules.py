@@ -4,9 +4,8 @@ Lines are normalised and hashed, and for every host (here: source) the distinct
 documents holding a line are counted.  Lines above the limit are site text; a document
 of which little is left without them is depleted and rejected.
 
-Copies must not make a good text look like site text, so documents are told apart by
-their other lines: a line counts once for each distinct smallest hash among a document's
-other lines.  Exact copies, and most near copies, thus count as one document.
+Copies must not make a good text look like site text, so a line counts once for each
+distinct set of lines it stands in: documents made of the same lines count as one.
 """
 
 from __future__ import annotations
@@ -73,18 +72,10 @@ def text_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
 
 
 def site_lines(rows: DataFrame, line_share: float, min_documents: int) -> DataFrame:
-    """``_line`` keys found in more than ``line_share`` of a host's documents."""
+    """``_line`` keys found in more than ``line_share`` of a host's documents, copies counting once."""
     totals = rows.groupBy("_host").agg(F.count("*").alias("_docs"))
-    lines = rows.select(
-        "_host",
-        F.explode(F.array_distinct(F.transform("_lines", lambda x: x["h"]))).alias("_line"),
-        # The two smallest hashes are enough to name the smallest of the other lines.
-        F.slice(F.array_sort(F.array_distinct(F.transform("_lines", lambda x: x["h"]))), 1, 2).alias("_low"),
-    )
-    other = F.when(F.col("_line") == F.get("_low", F.lit(0)), F.get("_low", F.lit(1))).otherwise(
-        F.get("_low", F.lit(0))
-    )
-    documents = lines.select("_host", "_line", other.alias("_document")).distinct()
+    lines = F.array_sort(F.array_distinct(F.transform("_lines", lambda x: x["h"])))
+    documents = rows.select("_host", F.explode(lines).alias("_line"), F.xxhash64(lines).alias("_document")).distinct()
     counts = documents.groupBy("_host", "_line").agg(F.count("*").alias("_n"))
     counts = counts.where(F.col("_n") >= min_documents).withColumnRenamed("_host", "_h")
     return (

@@ -67,6 +67,14 @@ def test_site_lines_deplete_documents_but_copies_do_not(make_docs):
     assert [i for i, r in got.items() if not r["kept"]] == [30]
 
 
+def test_documents_with_several_site_lines_are_counted_apart(make_docs):
+    site = [" ".join(f"site{i}x{k}" for k in range(12)) for i in range(6)]
+    texts = ["\n".join([*site, " ".join(f"own{i}x{k}" for k in range(12))]) for i in range(12)]
+    got = by_id(quality_rules(make_docs(texts)))
+    assert {r["site_chars"] for r in got.values()} == {sum(len(x.replace(" ", "")) for x in site)}
+    assert not any(r["kept"] for r in got.values())
+
+
 def test_near_duplicates(make_docs, odd_texts):
     base = [f"w{i}" for i in range(200)]
     edits = [" ".join([*base[:k], "new", *base[k + 1 :]]) for k in range(0, 200, 9)]
