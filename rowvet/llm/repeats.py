@@ -71,8 +71,9 @@ def repeated_passages(docs: DataFrame, min_bytes: int = 160, id_col: str = "doc_
 
     ``id_col``; ``start`` and ``end`` in bytes of the UTF-8 text; ``n_chunks``;
     ``first_id``, the smallest id of a document with a part of it; ``kept``, true where the
-    passage stands in that document, so cutting the others leaves one copy.  Passages
-    are runs of repeated chunks of ``min_bytes`` or more.  A chunk ends up to about 50 bytes
+    document is the first to hold every chunk of the passage, so cutting the others leaves
+    one copy of each.  Passages are runs of repeated chunks of ``min_bytes`` or more, split
+    where the chunks that the document is first to hold begin or end.  A chunk ends up to about 50 bytes
     inside a repeated stretch, so ``min_bytes`` finds stretches from about 100 bytes longer.
     Repeats inside one document alone don't count.  Null and empty texts have no passages.
     """
@@ -81,11 +82,14 @@ def repeated_passages(docs: DataFrame, min_bytes: int = 160, id_col: str = "doc_
     shared = shared.where("first_id != _last").drop("_last")
     order = Window.partitionBy("id").orderBy("start", "end")
     rows = found.join(shared, "digest").drop("digest").distinct()
-    rows = rows.withColumn("_new", (F.col("start") != F.lag("end", 1, -1).over(order)).cast("int"))
-    rows = rows.withColumn("_run", F.sum("_new").over(order))
-    runs = rows.groupBy("id", "_run").agg(
+    rows = rows.withColumn("kept", F.col("id") == F.col("first_id"))
+    new = F.col("start") != F.lag("end", 1, -1).over(order)
+    rows = rows.withColumns({"_new": new.cast("int"), "_turn": (new | (F.col("kept") != F.lag("kept").over(order))).cast("int")})
+    rows = rows.withColumns({"_run": F.sum("_new").over(order), "_part": F.sum("_turn").over(order)})
+    parts = rows.groupBy("id", "_run", "_part", "kept").agg(
         F.min("start").alias("start"), F.max("end").alias("end"), F.count("*").alias("n_chunks"), F.min("first_id").alias("first_id")
     )
-    return runs.where(F.col("end") - F.col("start") >= min_bytes).select(
-        F.col("id").alias(id_col), "start", "end", "n_chunks", "first_id", (F.col("id") == F.col("first_id")).alias("kept")
+    size = F.sum(F.col("end") - F.col("start")).over(Window.partitionBy("id", "_run"))
+    return parts.withColumn("_size", size).where(F.col("_size") >= min_bytes).select(
+        F.col("id").alias(id_col), "start", "end", "n_chunks", "first_id", "kept"
     )

@@ -143,6 +143,22 @@ def test_repeated_passages(make_docs, odd_texts):
     assert {r["doc_id"] for r in repeated_passages(make_docs(odd_texts)).collect()} == {6, 7, 8}
 
 
+def test_cutting_repeats_leaves_one_copy_of_each(make_docs):
+    def text(name, n):
+        return " ".join(hashlib.md5(f"{name}{i}".encode()).hexdigest()[:5] for i in range(n))
+
+    line = text("line", 40)
+    copy = f"{text('before', 80)} {line} {text('after', 80)}"
+    texts = [f"{text('a', 50)} {line} {text('b', 50)}", copy, copy]
+    left = list(texts)
+    for r in sorted(repeated_passages(make_docs(texts)).collect(), key=lambda r: -r["start"]):
+        if not r["kept"]:
+            left[r["doc_id"]] = left[r["doc_id"]][: r["start"]] + left[r["doc_id"]][r["end"] :]
+    assert left[0] == texts[0] and left[2] == ""
+    assert left[1].startswith(text("before", 80)) and left[1].endswith(text("after", 80))
+    assert len(left[1]) < len(copy) - 100
+
+
 def test_toxicity_of_held_out_spellings(spark, make_docs):
     # Made-up texts; "grumblesnark" and its variants stand for an insult.
     plain = [" ".join(f"calm{(i * k) % 89}word" for k in range(1, 40)) for i in range(300)]
