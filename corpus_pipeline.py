@@ -3,6 +3,11 @@
 The stages run in order.  Each takes the session, the documents that its predecessor
 left, and the folder of the input tables; its result is written as Parquet and read
 again for the next one.
+
+Verdicts find their rows by a key that is written with the table, since ``doc_id`` may be
+null or repeated.  The first stage adds it, the source mix drops it.  Which of two equal
+documents stays, and what the mix draws, follows from these keys: runs agree when the table
+is read in the same partitions.
 """
 
 from __future__ import annotations
@@ -20,33 +25,49 @@ from rowvet.session import run_folder
 from rowvet.sources.tables import table
 
 
+KEY = "_row_key"
+
+
+def _keyed(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """The documents with a key for each row, written so that every later read has the same."""
+    if KEY in docs.columns:
+        return docs
+    path = run_folder(spark, "keyed-documents")
+    docs.withColumn(KEY, F.monotonically_increasing_id()).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def _without(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The documents, without those whose verdict is not ``kept``."""
-    dropped = verdicts.where("not kept").select(F.col("doc_id").alias("_dropped"))
-    return docs.join(dropped, F.col("doc_id") == F.col("_dropped"), "left_anti")
+    dropped = verdicts.where("not kept").select(F.col(KEY).alias("_dropped"))
+    return docs.join(dropped, F.col(KEY) == F.col("_dropped"), "left_anti")
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    return _without(docs, quality_rules(docs))
+    docs = _keyed(spark, docs)
+    return _without(docs, quality_rules(docs, id_col=KEY))
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of equal texts."""
-    return _without(docs, exact_duplicates(docs))
+    docs = _keyed(spark, docs)
+    return _without(docs, exact_duplicates(docs, id_col=KEY))
 
 
 def dissimilar_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near duplicates: five-word shingles, 80% alike."""
-    return _without(docs, near_duplicates(docs))
+    docs = _keyed(spark, docs)
+    return _without(docs, near_duplicates(docs, id_col=KEY))
 
 
 def mixed_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The mix of the sources; a document taken twice is there twice."""
-    taken = mix_sources(docs).where("taken > 0")
-    times = taken.select(F.col("doc_id").alias("_taken"), (F.col("taken") / F.col("size")).cast("int").alias("_times"))
-    repeated = docs.join(times, F.col("doc_id") == F.col("_taken"))
-    return repeated.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_times"))).select(*docs.columns)
+    docs = _keyed(spark, docs)
+    taken = mix_sources(docs, id_col=KEY).where("taken > 0")
+    times = taken.select(F.col(KEY).alias("_taken"), (F.col("taken") / F.col("size")).cast("int").alias("_times"))
+    repeated = docs.join(times, F.col(KEY) == F.col("_taken")).drop("_taken")
+    return repeated.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_times"))).drop("_copy", "_times", KEY)
 
 
 def encoded_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
