@@ -16,6 +16,7 @@ from rowvet.llm.exact_dedup import exact_duplicates
 from rowvet.llm.katz import language_model_scores
 from rowvet.llm.mixing import mix_sources
 from rowvet.llm.near_dedup import near_duplicates
+from rowvet.llm.neighbours import nearest_vectors
 from rowvet.llm.page_text import main_text
 from rowvet.llm.quality_rules import quality_rules
 from rowvet.llm.repeats import repeated_passages
@@ -91,3 +92,8 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def document_language_model(spark: SparkSession, folder: str) -> DataFrame:
     """Language-model scores of all documents; every seventh is held out of training."""
     return language_model_scores(table(spark, folder, "documents"), _fold(7, 2))
+
+
+def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors, by inner product, of every embedding whose id is divisible by 20."""
+    return nearest_vectors(table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
