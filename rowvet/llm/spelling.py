@@ -74,7 +74,7 @@ def _places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _edges(texts: DataFrame) -> DataFrame:
-    """``node``, ``label``, ``child`` and whether a word ``ends`` at the child."""
+    """``node``, ``label``, ``child``, whether a word ``ends`` there, and the letters that lead ``onward``."""
     places = texts.select("id", "text").mapInArrow(_places, "id long, at long, node long, next long, start boolean")
     nodes = places.groupBy("node").agg(F.min("next").alias("least"), F.max("next").alias("most"), F.max("start").alias("start"))
     forks = nodes.where(f"start or least != most or most = {END}").select("node", (F.col("least") == END).alias("ends"))
@@ -82,20 +82,23 @@ def _edges(texts: DataFrame) -> DataFrame:
     steps = F.arrays_zip(F.col("cuts").alias("a"), F.slice("cuts", F.lit(2), F.size("cuts")).alias("b"))
     spans = cuts.join(texts, "id").select("text", F.explode(steps).alias("s")).where("s.b is not null")
     label = F.substring("text", F.col("s.a.at").cast("int") + 1, (F.col("s.b.at") - F.col("s.a.at")).cast("int"))
-    return spans.select(
+    edges = spans.select(
         F.col("s.a.node").alias("node"), label.alias("label"), F.col("s.b.node").alias("child"), F.col("s.b.ends").alias("ends")
-    ).distinct()
+    ).distinct().checkpoint()
+    onward = edges.groupBy(F.col("node").alias("child")).agg(F.array_join(F.collect_set(F.left("label", F.lit(1))), "").alias("onward"))
+    return edges.join(onward, "child", "left")
 
 
 def _followed(text: Column, at: Column, edits: Column, label: Column) -> Column:
     """The ways to take an edge: an array of the positions after it and the edits so far."""
     size = F.length(label)
     same, longer = F.substring(text, at + 1, size), F.substring(text, at + 1, size + 1)
-    whole = F.length(same) == size
+    replaced = (F.length(same) == size) & ((size == 1) & (same != label) | (size > 1) & (F.levenshtein(label, same, 1) == 1))
+    removed = (F.length(longer) == size + 1) & (F.levenshtein(label, longer, 1) == 1)
     ways = [
         (same == label, size, edits),
-        ((edits == 0) & whole & (F.levenshtein(label, same, 1) == 1), size, F.lit(1)),
-        ((edits == 0) & (F.length(longer) == size + 1) & (F.levenshtein(label, longer, 1) == 1), size + 1, F.lit(1)),
+        ((edits == 0) & replaced, size, F.lit(1)),
+        ((edits == 0) & removed, size + 1, F.lit(1)),
     ]
     return F.filter(
         F.array(*[F.when(fits, F.struct((at + by).alias("at"), after.alias("edits"))) for fits, by, after in ways]),
@@ -118,19 +121,22 @@ def near_words(words: DataFrame) -> DataFrame:
         F.lit(0).alias("edits"), F.expr("left(text, int(at))").alias("path"),
     )
     found = []
+    goes_on = (F.col("edits") == 0) | F.contains("onward", F.substring("text", F.col("at") + 1, F.lit(1)))
     while True:
         ways = _followed(F.col("text"), F.col("at"), F.col("edits"), F.col("label"))
         moved = (
             frontier.join(edges, "node")
-            .select("backwards", "text", "child", "ends", F.concat("path", "label").alias("path"), F.explode(ways).alias("way"))
-            .select("backwards", "text", "way.at", F.col("child").alias("node"), "way.edits", "path", "ends")
+            .select("backwards", "text", "child", "ends", "onward", F.concat("path", "label").alias("path"), F.explode(ways).alias("way"))
+            .select("backwards", "text", "way.at", F.col("child").alias("node"), "way.edits", "path", "ends", "onward")
+            .where(F.when(F.col("at") == F.length("text"), F.col("ends") & (F.col("edits") == 1)).otherwise(goes_on))
+            .drop("onward")
             .checkpoint()
         )
         if moved.isEmpty():
             break
-        done = moved.where((F.col("edits") == 1) & F.col("ends") & (F.col("at") == F.length("text")))
+        done = moved.where(F.col("at") == F.length("text"))
         found.append(done.select(*[F.when(F.col("backwards"), F.reverse(c)).otherwise(F.col(c)).alias(c) for c in ("text", "path")]))
-        frontier = moved.where((F.col("edits") == 1) | (F.col("at") < F.length("text"))).drop("ends")
+        frontier = moved.where(F.col("at") < F.length("text")).drop("ends")
     pairs = found[0] if found else moved.select("text", "path")
     for more in found[1:]:
         pairs = pairs.union(more)
