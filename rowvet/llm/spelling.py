@@ -122,10 +122,12 @@ def near_words(words: DataFrame) -> DataFrame:
     )
     found = []
     goes_on = (F.col("edits") == 0) | F.contains("onward", F.substring("text", F.col("at") + 1, F.lit(1)))
+    # After an edit only the edge that starts with the word's next letter will do.
+    fits = (F.col("edits") == 0) | (F.left("label", F.lit(1)) == F.substring("text", F.col("at") + 1, F.lit(1)))
     while True:
         ways = _followed(F.col("text"), F.col("at"), F.col("edits"), F.col("label"))
         moved = (
-            frontier.join(edges, "node")
+            frontier.join(edges, (frontier["node"] == edges["node"]) & fits)
             .select("backwards", "text", "child", "ends", "onward", F.concat("path", "label").alias("path"), F.explode(ways).alias("way"))
             .select("backwards", "text", "way.at", F.col("child").alias("node"), "way.edits", "path", "ends", "onward")
             .where(F.when(F.col("at") == F.length("text"), F.col("ends") & (F.col("edits") == 1)).otherwise(goes_on))
