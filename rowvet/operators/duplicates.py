@@ -112,7 +112,7 @@ def flag_duplicates(
     if scope == PRIOR_BATCH:
         firsts = valid.groupBy(key).agg(F.min(batch).alias(_FIRST))
         if history is not None:
-            hist = history.select(F.col("key").alias(key), F.col("first_batch_id").cast(df.schema[batch].dataType).alias(_FIRST))
+            hist = history.select(F.col("key").cast(df.schema[key].dataType).alias(key), F.col("first_batch_id").cast(df.schema[batch].dataType).alias(_FIRST))
             firsts = firsts.unionByName(hist).groupBy(key).agg(F.min(_FIRST).alias(_FIRST))
         flag = F.coalesce(F.col(batch) > F.col(_FIRST), F.lit(False))
     else:
@@ -124,7 +124,7 @@ def flag_duplicates(
                 F.col("first_batch_id").cast(df.schema[cols[0]].dataType).alias("k0"),
                 *[F.lit(None).cast(df.schema[c].dataType).alias(f"k{i}") for i, c in enumerate(cols) if i > 0],
             )
-            hist = history.select(F.col("key").alias(key), hist_rank.alias(_FIRST))
+            hist = history.select(F.col("key").cast(df.schema[key].dataType).alias(key), hist_rank.alias(_FIRST))
             firsts = firsts.unionByName(hist).groupBy(key).agg(F.min(_FIRST).alias(_FIRST))
         flag = F.coalesce(F.col(batch).isNotNull() & (rank > F.col(_FIRST)), F.lit(False))
     joined = join_on_key(df, firsts, key, identity)

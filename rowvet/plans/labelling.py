@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from rowvet.operators.duplicates import PRIOR_BATCH, flag_duplicates
 from rowvet.operators.payload import check_schema, collapse_copies, parse_payload
 from rowvet.operators.rules import DEFAULT_RULES, RuleSet, apply_rule_set, label
-from rowvet.schemas import LINEAGE, SILVER_COLUMNS, TRANSACTION_SCHEMA, QUALITY_RESULTS_COLUMNS
+from rowvet.schemas import LINEAGE, TRANSACTION_SCHEMA, quality_results_schema, silver_schema
 
 
 def check_records(
@@ -64,9 +64,9 @@ def label_records(
     return label(flagged, rules)
 
 
-def to_silver(labelled: DataFrame) -> DataFrame:
-    return labelled.select(*SILVER_COLUMNS)
+def to_silver(labelled: DataFrame, schema: T.StructType = TRANSACTION_SCHEMA) -> DataFrame:
+    return labelled.select(*silver_schema(schema).fieldNames())
 
 
-def to_quality_results(labelled: DataFrame) -> DataFrame:
-    return labelled.select(*QUALITY_RESULTS_COLUMNS)
+def to_quality_results(labelled: DataFrame, schema: T.StructType = TRANSACTION_SCHEMA) -> DataFrame:
+    return labelled.select(*quality_results_schema(schema).fieldNames())

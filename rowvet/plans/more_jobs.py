@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from rowvet.operators import approx, faults
 from rowvet.operators import reports as R
@@ -28,11 +29,13 @@ FAULT_SEED = 42
 
 # The events rule set: values must be positive, event types come from a fixed list,
 # values above 100000 are anomalies, and events repeat by event_id across days.
-EVENT_FIELDS = ("event_id", "ts", "user_id", "event_type", "value", "props")
+EVENT_SCHEMA = T.StructType.fromDDL(
+    "event_id long, ts timestamp, user_id long, event_type string, value double, props string"
+)
 EVENT_TYPES = ("click", "view", "signup", "purchase", "error")
 EVENT_RULES = RuleSet(
     key="event_id",
-    fields=EVENT_FIELDS,
+    fields=tuple(EVENT_SCHEMA.fieldNames()),
     invalid=(
         BoundRule("value", "<=", 0.0, "invalid_value", "Invalid value"),
         AllowedValuesRule("event_type", EVENT_TYPES, "invalid_event_type", "Invalid event_type"),

@@ -56,16 +56,21 @@ VERDICT_FIELDS = [
     T.StructField("quality_reason", T.StringType()),
 ]
 
-QUALITY_RESULTS_SCHEMA = T.StructType(
-    TRANSACTION_SCHEMA.fields + VERDICT_FIELDS + [T.StructField("batch_id", T.IntegerType())]
-)
 
-SILVER_SCHEMA = T.StructType(
-    TRANSACTION_SCHEMA.fields
-    + VERDICT_FIELDS
-    + [f for f in ENVELOPE_SCHEMA.fields if f.name != "raw_json"]
-    + [T.StructField("batch_id", T.IntegerType())]
-)
+
+def quality_results_schema(record: T.StructType) -> T.StructType:
+    """The record's fields with its verdict and batch."""
+    return T.StructType(record.fields + VERDICT_FIELDS + [T.StructField("batch_id", T.IntegerType())])
+
+
+def silver_schema(record: T.StructType) -> T.StructType:
+    """The record's fields with its verdict, lineage and batch."""
+    lineage = [f for f in ENVELOPE_SCHEMA.fields if f.name != "raw_json"]
+    return T.StructType(record.fields + VERDICT_FIELDS + lineage + [T.StructField("batch_id", T.IntegerType())])
+
+
+QUALITY_RESULTS_SCHEMA = quality_results_schema(TRANSACTION_SCHEMA)
+SILVER_SCHEMA = silver_schema(TRANSACTION_SCHEMA)
 SILVER_COLUMNS = tuple(f.name for f in SILVER_SCHEMA.fields)
 QUALITY_RESULTS_COLUMNS = tuple(f.name for f in QUALITY_RESULTS_SCHEMA.fields)
 
@@ -88,7 +93,7 @@ SEEN_KEYS_SCHEMA = T.StructType(
     [T.StructField("key", T.StringType()), T.StructField("first_batch_id", T.LongType())]
 )
 
-# Per-batch high-water mark of message offsets, used to drop re-delivered messages.
+# Highest message offset of each topic partition and batch, used to drop re-delivered messages.
 OFFSETS_SCHEMA = T.StructType(
     [
         T.StructField("topic", T.StringType()),

@@ -1,12 +1,12 @@
 """The output layers under one root: Bronze, Silver, quality results, metrics, seen keys.
 
-Record layers (Bronze, Silver, quality results, offsets) are Parquet partitioned
-by batch.  A write replaces only the partitions it holds (dynamic partition
+Record layers (Bronze, Silver, quality results) are Parquet partitioned
+by batch; Silver and quality results have the fields of the caller's record schema.  A write replaces only the partitions it holds (dynamic partition
 overwrite), so writing a batch again, after a retry or a replay, leaves the layer
 as if it ran once and never touches other batches.
 
-Metrics (one row per batch) and seen keys (one row per key) are small-row,
-append-only tables, so a batch adds one file instead of a partition folder per
+Metrics (one row per batch), seen keys (one row per key) and offsets (one row per
+topic partition and batch) are small-row, append-only tables, so a batch adds one file instead of a partition folder per
 batch.  They resolve on read: the latest metrics row of each batch wins, and a
 key keeps its smallest first batch; writers also skip keys already present, so a
 replayed batch adds nothing.
@@ -25,10 +25,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rowvet.schemas import (
-    BRONZE_SCHEMA, METRICS_SCHEMA, OFFSETS_SCHEMA, QUALITY_RESULTS_SCHEMA, SEEN_KEYS_SCHEMA, SILVER_SCHEMA,
+    BRONZE_SCHEMA, LINEAGE, METRICS_SCHEMA, OFFSETS_SCHEMA, SEEN_KEYS_SCHEMA, TRANSACTION_SCHEMA,
+    quality_results_schema, silver_schema,
 )
-from rowvet.schemas import LINEAGE
-from rowvet.session import has_files
+from rowvet.session import has_files, path_exists
 
 ROWS_PER_FILE = 1_000_000
 # Per-batch size tables up to this many rows are broadcast.
@@ -41,14 +41,8 @@ METRICS = "metrics"
 SEEN_KEYS = "seen_keys"
 OFFSETS = "offsets"
 
-_LAYOUT = {
-    BRONZE: (BRONZE_SCHEMA, "batch_id"),
-    SILVER: (SILVER_SCHEMA, "batch_id"),
-    QUALITY_RESULTS: (QUALITY_RESULTS_SCHEMA, "batch_id"),
-    METRICS: (METRICS_SCHEMA, None),
-    SEEN_KEYS: (SEEN_KEYS_SCHEMA, None),
-    OFFSETS: (OFFSETS_SCHEMA, "batch_id"),
-}
+LAYERS = (BRONZE, SILVER, QUALITY_RESULTS, METRICS, SEEN_KEYS, OFFSETS)
+RECORD_LAYERS = (BRONZE, SILVER, QUALITY_RESULTS)
 
 _WRITTEN_AT = "written_at"
 
@@ -95,10 +89,18 @@ def read_parquet(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
 
 @dataclass(frozen=True)
 class Layers:
-    """The layers of one output root."""
+    """The layers of one output root, for records with the fields of ``record``."""
 
     spark: SparkSession
     root: str
+    record: T.StructType = TRANSACTION_SCHEMA
+
+    def schema(self, layer: str) -> T.StructType:
+        if layer == SILVER:
+            return silver_schema(self.record)
+        if layer == QUALITY_RESULTS:
+            return quality_results_schema(self.record)
+        return {BRONZE: BRONZE_SCHEMA, METRICS: METRICS_SCHEMA, SEEN_KEYS: SEEN_KEYS_SCHEMA, OFFSETS: OFFSETS_SCHEMA}[layer]
 
     def path(self, layer: str) -> str:
         return f"{self.root.rstrip('/')}/{layer}"
@@ -112,8 +114,7 @@ class Layers:
         already removed keys present in the layer; otherwise they are removed here.
         For batch-partitioned layers, ``sizes`` (``batch_id, total_records``) clusters
         the rows so each batch is written by its own tasks."""
-        schema, partition = _LAYOUT[layer]
-        rows = df.select(*schema.fieldNames())
+        rows = df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema(layer).fields])
         if layer == METRICS:
             stamp = F.current_timestamp().alias(_WRITTEN_AT)
             rows.select("*", stamp).write.mode("append").parquet(self.path(layer))
@@ -124,13 +125,15 @@ class Layers:
                 known = (F.col("key") == F.col("_key")) & (F.col("_first") <= F.col("first_batch_id"))
                 rows = rows.join(stored, known, "left_anti")
             rows.write.mode("append").parquet(self.path(layer))
+        elif layer == OFFSETS:
+            rows.write.mode("append").parquet(self.path(layer))
         else:
             if sizes is not None:
-                rows = cluster_by_batch(rows, sizes, partition)
-            write_partitions(rows, self.path(layer), partition)
+                rows = cluster_by_batch(rows, sizes)
+            write_partitions(rows, self.path(layer), "batch_id")
 
     def read(self, layer: str) -> DataFrame:
-        schema, _ = _LAYOUT[layer]
+        schema = self.schema(layer)
         if layer == METRICS:
             stored = T.StructType(schema.fields + [T.StructField(_WRITTEN_AT, T.TimestampType())])
             rows = read_parquet(self.spark, self.path(layer), stored)
@@ -143,8 +146,25 @@ class Layers:
 
     def read_raw(self, layer: str) -> DataFrame:
         """Stored rows without read-time resolution (for inspection)."""
-        schema, _ = _LAYOUT[layer]
+        schema = self.schema(layer)
         return read_parquet(self.spark, self.path(layer), schema)
 
     def has_output(self) -> bool:
-        return any(has_files(self.spark, self.path(layer)) for layer in _LAYOUT)
+        return any(has_files(self.spark, self.path(layer)) for layer in LAYERS)
+
+    # -- taking over an earlier deployment ---------------------------------
+    @property
+    def earlier_keys(self) -> str:
+        """The seen keys that a stream on this root starts with."""
+        return f"{self.root.rstrip('/')}/taken_over/keys"
+
+    def hand_over(self) -> None:
+        """Note what a stream needs to continue these layers."""
+        self.read(SEEN_KEYS).write.parquet(self.earlier_keys)
+        last = self.read(BRONZE).agg(F.coalesce(F.max("batch_id") + 1, F.lit(0)).alias("first_batch"))
+        last.write.parquet(f"{self.root.rstrip('/')}/taken_over/start")
+
+    def first_batch(self) -> int | None:
+        """The first batch number of a stream on layers that were taken over, else None."""
+        path = f"{self.root.rstrip('/')}/taken_over/start"
+        return self.spark.read.parquet(path).first()[0] if path_exists(self.spark, f"{path}/_SUCCESS") else None

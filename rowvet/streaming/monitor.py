@@ -4,14 +4,14 @@
 
 1. message rows become envelopes; copies inside the batch collapse, and messages
    already landed in Bronze by an earlier batch are re-deliveries and are dropped.
-   Only messages at or below the per-partition offset high-water mark of earlier
-   batches can be re-deliveries, so only those few are looked up in Bronze (with
-   Kafka's in-order delivery they are exactly the re-deliveries);
+   Only messages at or below the highest offset of earlier batches can be
+   re-deliveries, so only those few are looked up in Bronze (with Kafka's in-order
+   delivery they are exactly the re-deliveries);
 2. an empty batch writes nothing at all;
 3. Bronze is written before any labelling;
-4. records are checked and labelled; a record is a duplicate when its key is in
-   the seen-keys history of earlier batches (looked up only for the batch's own
-   keys) or, in multi-batch input, in an earlier batch of the same input;
+4. records are checked and labelled; a record is a duplicate when an earlier batch had
+   its key, which the stream's key state tells (see ``key_state``).  Batches handed to
+   ``process_batch`` without a stream look their keys up in the seen-keys layer;
 5. Silver, quality results, metrics, new seen keys and offsets are written.
 
 Every write replaces only the batch's own partitions or resolves to one row per
@@ -19,9 +19,10 @@ batch or key on read, so a batch re-run after a failure between two sinks ends
 as if it ran once.  Batch ``b`` reads history with ``first_batch_id < b`` only,
 so its own earlier attempt never makes its records duplicates.
 
-Batches are numbered by the stream's own micro-batch id, or, with
-``batch_column``, by a batch column in the data (landed layers replayed as a
-stream), in which case one micro-batch may carry several batches in order.
+Batches are numbered by the stream's own micro-batch id, after those of an earlier
+deployment whose layers were taken over.  With ``batch_column`` they have the numbers in
+that column (landed layers replayed as a stream); one micro-batch may then carry several
+batches, and they have to arrive in order.
 """
 
 from __future__ import annotations
@@ -31,17 +32,20 @@ from collections.abc import Callable
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from rowvet.functions.clock import utc_now_iso
+from rowvet.functions.text import decode_utf8
 from rowvet.operators.duplicates import PRIOR_BATCH, flag_duplicates, merge_seen_keys
-from rowvet.operators.payload import collapse_copies, decode_envelope
+from rowvet.operators.payload import collapse_copies, parse_payload
 from rowvet.operators.reports import batch_metrics
 from rowvet.operators.rules import DEFAULT_RULES, RuleSet, label
 from rowvet.plans.labelling import check_records, to_quality_results, to_silver
-from rowvet.schemas import ENVELOPE, LINEAGE
+from rowvet.schemas import ENVELOPE, LINEAGE, SEEN_KEYS_SCHEMA, TRANSACTION_SCHEMA
 from rowvet.session import has_files
 from rowvet.sources import layers as L
+from rowvet.streaming.key_state import KIND, flag_seen, split_rows, with_new_keys
 
 # Largest number of batch keys broadcast for the history lookup.
 BROADCAST_KEYS = 2_000_000
@@ -58,15 +62,20 @@ class Monitor:
         model_path: str | None = None,
         batch_column: str | None = None,
         clock: Callable[[], str] = utc_now_iso,
-        key_state: bool = False,
+        key_state: bool = True,
+        schema: T.StructType = TRANSACTION_SCHEMA,
     ):
         self.spark = spark
-        self.layers = L.Layers(spark, root)
+        self.layers = L.Layers(spark, root, schema)
+        self.schema = schema
         self.rules = rules
         self.model_path = model_path
         self.batch_column = batch_column
         self.clock = clock
         self.key_state = key_state
+        self.first_batch = 0
+        self._marks: dict[tuple[str, int], int] = {}
+        self._marked_to: int | None = None
         self._cached: list[DataFrame] = []
         self._model = None
         self._model_version = None
@@ -87,42 +96,49 @@ class Monitor:
         return self._model
 
     # -- one micro-batch ---------------------------------------------------
-    def envelopes(self, batch_df: DataFrame, epoch_id: int) -> DataFrame:
+    def envelopes(self, batch_df: DataFrame, batch: int) -> DataFrame:
         """Envelope rows with ``batch_id``, copies collapsed and re-deliveries dropped."""
-        carried = ["seen_before"] if "seen_before" in batch_df.columns else []
-        if "value" in batch_df.columns:
-            env = decode_envelope(batch_df)
-        else:
-            env = batch_df.select(*ENVELOPE, *([self.batch_column] if self.batch_column else []), *carried)
+        env = self.decoded(batch_df)
         if self.batch_column:
-            env = env.withColumn("batch_id", F.col(self.batch_column).cast("int"))
-            if self.batch_column != "batch_id":
-                env = env.drop(self.batch_column)
-        else:
-            env = env.withColumn("batch_id", F.lit(int(epoch_id)).cast("int"))
-        env = collapse_copies(env, LINEAGE)
-        if self.batch_column is None:
-            env = self._drop_redelivered(env, int(epoch_id))
-        return env
+            return collapse_copies(env, LINEAGE)
+        return self._drop_redelivered(collapse_copies(env.withColumn("batch_id", F.lit(batch)), LINEAGE), batch)
+
+    def decoded(self, rows: DataFrame) -> DataFrame:
+        """Message or envelope rows as envelopes, with ``batch_id`` if a column has the batches."""
+        if "value" in rows.columns:
+            rows = rows.withColumn("raw_json", decode_utf8(F.col("value")))
+        batch = [F.col(self.batch_column).cast("int").alias("batch_id")] if self.batch_column else []
+        return rows.select(*ENVELOPE, *batch)
+
+    def highest_offsets(self, batch: int) -> dict[tuple[str, int], int]:
+        """The highest offset of each topic partition before ``batch``.
+
+        Read once from the layer, then kept up to date, one number per topic partition.
+        """
+        if self._marked_to is None or self._marked_to > batch:
+            earlier = self.layers.read(L.OFFSETS).where(F.col("batch_id") < batch)
+            rows = earlier.groupBy("topic", "partition").agg(F.max("max_offset")).collect()
+            self._marks = {(topic, partition): offset for topic, partition, offset in rows}
+            self._marked_to = batch
+        return self._marks
 
     def _drop_redelivered(self, env: DataFrame, batch: int) -> DataFrame:
-        marks = (
-            self.layers.read(L.OFFSETS)
-            .where(F.col("batch_id") < F.lit(batch))
-            .groupBy("topic", "partition")
-            .agg(F.max("max_offset").alias("__mark"))
-        )
-        # One row per topic partition: bounded by the topic's partition count.
-        marked = env.join(F.broadcast(marks), ["topic", "partition"], "left")
-        below = F.col("__mark").isNotNull() & (F.col("offset") <= F.col("__mark"))
-        candidates = marked.where(below).select(*LINEAGE).persist(StorageLevel.MEMORY_AND_DISK)
+        marks = [(*place, offset) for place, offset in self.highest_offsets(batch).items()]
+        if not marks:
+            return env
+        mark = self.spark.createDataFrame(marks, "topic string, partition int, __mark long")
+        marked = env.join(F.broadcast(mark), ["topic", "partition"], "left")
+        below = marked.where(F.col("offset") <= F.col("__mark"))
+        candidates = below.select(*LINEAGE).persist(StorageLevel.MEMORY_AND_DISK)
         self._cached.append(candidates)
-        n = candidates.count()
+        n, low, high = candidates.agg(F.count("*"), F.min("offset"), F.max("offset")).first()
         if n == 0:
             return marked.drop("__mark")
         probe = F.broadcast(candidates) if n <= BROADCAST_KEYS else candidates
         landed = (
-            self.layers.read(L.BRONZE).where(F.col("batch_id") < F.lit(batch)).select(*LINEAGE)
+            self.layers.read(L.BRONZE)
+            .where((F.col("batch_id") < batch) & F.col("offset").between(low, high))
+            .select(*LINEAGE)
             .join(probe, list(LINEAGE), "left_semi").withColumn("__landed", F.lit(True))
         )
         fresh = marked.join(landed, list(LINEAGE), "left").where(F.col("__landed").isNull())
@@ -131,7 +147,9 @@ class Monitor:
     def history(self, records: DataFrame, first_batch: int) -> tuple[DataFrame, DataFrame]:
         """Seen keys matching the batch's keys: (all of them, those from batches before ``first_batch``)."""
         key = self.rules.key
-        keys = records.where(F.col(key).isNotNull()).select(F.col(key).alias("key")).distinct()
+        keys = records.where(F.col(key).isNotNull()).select(F.col(key).cast("string").alias("key")).distinct()
+        keys = keys.persist(StorageLevel.MEMORY_AND_DISK)
+        self._cached.append(keys)
         n_keys = keys.count()
         probe = F.broadcast(keys) if n_keys <= BROADCAST_KEYS else keys
         matched = self.layers.read_raw(L.SEEN_KEYS).join(probe, "key", "left_semi")
@@ -139,17 +157,15 @@ class Monitor:
         matched = matched.persist(StorageLevel.MEMORY_AND_DISK)
         return matched, matched.where(F.col("first_batch_id") < F.lit(int(first_batch)))
 
-    def label_batch(self, env: DataFrame, earlier: DataFrame | None) -> DataFrame:
-        checked = check_records(env, self.rules)
-        if earlier is None:
-            # Key state already marked keys of earlier batches; repeats inside this
-            # input still follow the prior-batch rule.
-            flagged = flag_duplicates(checked, self.rules.key, "batch_id", PRIOR_BATCH, out="__in_input")
-            flagged = flagged.withColumn(
-                "duplicate", F.coalesce(F.col("seen_before"), F.lit(False)) | F.col("__in_input")
-            ).drop("__in_input", "seen_before")
-        else:
+    def label_batch(self, env: DataFrame, earlier: DataFrame | None, new_keys: DataFrame | None) -> DataFrame:
+        checked = check_records(env, self.rules, self.schema).drop("raw_json")
+        if new_keys is None:
             flagged = flag_duplicates(checked, self.rules.key, "batch_id", PRIOR_BATCH, history=earlier)
+        else:
+            flagged = flag_seen(checked, new_keys, self.rules.key)
+            if self.batch_column:  # the batches of one micro-batch
+                within = flag_duplicates(flagged, self.rules.key, "batch_id", PRIOR_BATCH, out="__within")
+                flagged = within.withColumn("duplicate", F.col("duplicate") | F.col("__within")).drop("__within")
         model = self.model()
         if model is not None:
             from rowvet.operators.iforest import flag_anomalous_keys
@@ -171,34 +187,42 @@ class Monitor:
 
     def write_outputs(self, labelled: DataFrame, matched: DataFrame, env: DataFrame) -> None:
         clustered = self._clustered(labelled, env)
-        self.layers.write(L.SILVER, to_silver(clustered))
-        self.layers.write(L.QUALITY_RESULTS, to_quality_results(clustered))
+        self.layers.write(L.SILVER, to_silver(clustered, self.schema))
+        self.layers.write(L.QUALITY_RESULTS, to_quality_results(clustered, self.schema))
         self.layers.write(L.METRICS, batch_metrics(labelled, self.rules, stamp=self.clock))
         fresh = merge_seen_keys(labelled.where(~F.col("duplicate")), None, self.rules.key)
         if matched is not None:
             stored = matched.select(F.col("key").alias("_key"), F.col("first_batch_id").alias("_first"))
-            known = (F.col("key") == F.col("_key")) & (F.col("_first") <= F.col("first_batch_id"))
+            known = (F.col("key").cast("string") == F.col("_key")) & (F.col("_first") <= F.col("first_batch_id"))
             fresh = fresh.join(stored, known, "left_anti")
-        # With key state, a re-run batch may append its keys again; readers keep the
-        # smallest first batch per key.
+        # A batch that runs again may append its keys again; readers keep the smallest
+        # first batch of each.
         self.layers.write(L.SEEN_KEYS, fresh, fresh=True)
         if self.batch_column is None:
-            marks = env.groupBy("topic", "partition", "batch_id").agg(F.max("offset").alias("max_offset"))
-            self.layers.write(L.OFFSETS, marks)
+            marks = env.groupBy("topic", "partition", "batch_id").agg(F.max("offset").alias("max_offset")).collect()
+            self.layers.write(L.OFFSETS, self.spark.createDataFrame(marks, "topic string, partition int, batch_id int, max_offset long"))
+            for row in marks:  # one per topic partition
+                place = (row["topic"], row["partition"])
+                self._marks[place] = max(row["max_offset"], self._marks.get(place, row["max_offset"]))
+                self._marked_to = row["batch_id"] + 1
 
     def process_batch(self, batch_df: DataFrame, epoch_id: int) -> None:
-        env = self.envelopes(batch_df, epoch_id).persist(StorageLevel.MEMORY_AND_DISK)
-        labelled = matched = None
+        new_keys = env = labelled = matched = None
         try:
+            if KIND in batch_df.columns:
+                # Read once, so that the key state is asked once.
+                batch_df = batch_df.persist(StorageLevel.MEMORY_AND_DISK)
+                self._cached.append(batch_df)
+                batch_df, new_keys = split_rows(batch_df)
+            env = self.envelopes(batch_df, self.first_batch + int(epoch_id)).persist(StorageLevel.MEMORY_AND_DISK)
             if env.isEmpty():
                 return
-            first_batch = env.agg(F.min("batch_id")).first()[0]
-            self.write_bronze(env.drop("seen_before") if "seen_before" in env.columns else env)
-            if self.key_state:
-                earlier = None
-            else:
+            self.write_bronze(env)
+            earlier = None
+            if new_keys is None:
+                first_batch = env.agg(F.min("batch_id")).first()[0]
                 matched, earlier = self.history(self._keys_of(env), first_batch)
-            labelled = self.label_batch(env, earlier).persist(StorageLevel.MEMORY_AND_DISK)
+            labelled = self.label_batch(env, earlier, new_keys).persist(StorageLevel.MEMORY_AND_DISK)
             self.write_outputs(labelled, matched, env)
         finally:
             for df in (labelled, matched, env, *self._cached):
@@ -207,37 +231,29 @@ class Monitor:
             self._cached.clear()
 
     def _keys_of(self, env: DataFrame) -> DataFrame:
-        from rowvet.operators.payload import parse_payload
-        from pyspark.sql import types as T
-
-        key_schema = T.StructType([T.StructField(self.rules.key, T.StringType())])
-        return parse_payload(env, key_schema)
+        return parse_payload(env, T.StructType([self.schema[self.rules.key]]))
 
     # -- the query ---------------------------------------------------------
     def check_root(self) -> None:
-        """Refuse a root that holds output but no checkpoint: a new checkpoint restarts
-        batch numbering at 0 and would overwrite earlier batches."""
+        """Refuse a root that holds output but neither a checkpoint nor layers to continue: a new
+        checkpoint restarts batch numbering and would overwrite earlier batches."""
         started = has_files(self.spark, f"{self.layers.checkpoint}/commits") or has_files(
             self.spark, f"{self.layers.checkpoint}/offsets"
         )
-        if not started and self.layers.has_output():
+        if not started and self.layers.has_output() and self.layers.first_batch() is None:
             raise RuntimeError(f"{self.layers.root} already holds output but has no stream checkpoint")
 
     def with_key_state(self, source: DataFrame) -> DataFrame:
-        """The source with ``seen_before`` from the keyed state store (message or envelope rows)."""
-        from rowvet.operators.payload import parse_payload
-        from rowvet.streaming.key_state import mark_seen_keys
-        from pyspark.sql import types as T
-
-        env = decode_envelope(source) if "value" in source.columns else source
-        key_schema = T.StructType([T.StructField(self.rules.key, T.StringType())])
-        keyed = parse_payload(env, key_schema)
-        marked = mark_seen_keys(keyed, self.rules.key, list(LINEAGE), self.batch_column)
-        return marked.drop(self.rules.key)
+        """The source as envelopes, with rows for the keys that each micro-batch is the first to hold."""
+        earlier = None
+        if self.layers.first_batch() is not None:
+            earlier = self.spark.readStream.schema(SEEN_KEYS_SCHEMA).parquet(self.layers.earlier_keys)
+        return with_new_keys(self.decoded(source), self.schema[self.rules.key], earlier)
 
     def start(self, source: DataFrame, available_now: bool = True, processing_time: str | None = None,
               query_name: str | None = None) -> StreamingQuery:
         self.check_root()
+        self.first_batch = self.layers.first_batch() or 0
         if self.key_state:
             source = self.with_key_state(source)
         writer = (

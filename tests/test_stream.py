@@ -4,9 +4,12 @@ import os
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from rowvet.operators.reports import batch_metrics
+from rowvet.operators.rules import BoundRule, RuleSet
 from rowvet.plans.labelling import label_records, to_silver
+from rowvet.plans.table_job import reprocess_bronze, take_over
 from rowvet.schemas import BRONZE_SCHEMA, MESSAGE_SCHEMA
 from rowvet.sources import layers as L
 from rowvet.sources.messages import message_stream
@@ -109,3 +112,68 @@ def test_key_state_matches_layer_lookup(spark, small, scratch, logical):
     by_state = Monitor(spark, scratch + "/b", key_state=True, **kwargs).run_available(source())
     assert _rows(by_state.read(L.SILVER), cols) == _rows(by_layer.read(L.SILVER), cols)
     assert _rows(by_state.read(L.SEEN_KEYS), ["key", "first_batch_id"]) == _rows(by_layer.read(L.SEEN_KEYS), ["key", "first_batch_id"])
+
+
+def test_stream_continues_landed_history(spark, small, scratch):
+    """Landed keys count as seen, landed records are not taken again, and batches are numbered on."""
+    landed = table(spark, small, "bronze_landing")
+    again = landed.where("batch_id < 300").select(
+        F.lit(None).cast("binary").alias("key"), F.encode("raw_json", "UTF-8").alias("value"),
+        "topic", "partition", "offset", "timestamp", F.lit(0).alias("timestampType"),
+    )
+    messages = table(spark, small, "txn_messages")
+    low, high = messages.agg(F.min("offset"), F.max("offset")).first()
+    half = F.col("offset") <= (low + high) // 2
+    root, inbox = scratch + "/out", scratch + "/in"
+    take_over(landed, root)
+    for i, part in enumerate([messages.where(half), messages.where(~half).unionByName(again)]):
+        part.coalesce(1).write.parquet(f"{inbox}/arrival-{i}")
+        layers = Monitor(spark, root).run_available(message_stream(spark, inbox + "/*"))
+
+    silver = layers.read(L.SILVER).persist()
+    last = landed.agg(F.max("batch_id")).first()[0]
+    cols = ["topic", "partition", "offset", "batch_id", "quality_status", "quality_reason"]
+    assert _rows(silver.where(F.col("batch_id") <= last), cols) == _rows(label_records(landed), cols)
+    assert {r[0] for r in silver.where(F.col("batch_id") > last).select("batch_id").distinct().collect()} == {last + 1, last + 2}
+    identity = ["topic", "partition", "offset"]
+    both = landed.select(identity).union(messages.select(identity)).distinct()
+    assert _rows(silver, identity) == _rows(both, identity)
+
+    first = {}
+    rows = silver.select("transaction_id", "batch_id", "quality_status").collect()
+    for key, batch, _ in rows:
+        first[key] = min(batch, first.get(key, batch))
+    assert all((status == "DUPLICATE") == (key is not None and batch > first[key]) for key, batch, status in rows)
+    seen = {r.key: r.first_batch_id for r in layers.read(L.SEEN_KEYS).collect()}
+    assert seen == {key: batch for key, batch in first.items() if key is not None}
+    with pytest.raises(RuntimeError):
+        take_over(landed, root)
+
+
+def test_records_of_any_schema(spark, scratch):
+    """Made-up sensor readings through stream and table job, with a numeric key."""
+    schema = T.StructType.fromDDL("reading long, at timestamp, degrees double")
+    rules = RuleSet("reading", ("reading", "at", "degrees"), (BoundRule("degrees", "<=", -273.15, "too_cold", "Too cold"),),
+                    duplicate_reason="Duplicate reading")
+    payloads = [
+        (0, '{"reading": 1, "at": "2024-05-01T10:00:00.123456Z", "degrees": 20.5}', "VALID", ""),
+        (0, '{"reading": 1, "at": "2024-05-01T10:00:00Z", "degrees": 21}', "VALID", ""),
+        (1, '{"reading": 1, "at": "2024-05-01T10:00:00Z", "degrees": -300}', "DUPLICATE", "Duplicate reading, Too cold"),
+        (1, '{"reading": 2, "at": null, "degrees": 1}', "INVALID", "Missing value: at"),
+        (2, '{"reading": 3, "degrees": 1}', "SCHEMA_VIOLATION", "Missing fields: at, Missing value: at"),
+        (3, '{"reading": 2, "at": "2024-05-01T10:00:00Z", "degrees": 1}', "DUPLICATE", "Duplicate reading"),
+        (3, '{"reading": null, "at": "2024-05-01T10:00:00Z", "degrees": 1}', "INVALID", "Missing value: reading"),
+    ]
+    rows = [("t", 0, i, None, text, batch) for i, (batch, text, _, _) in enumerate(payloads)]
+    messages = spark.createDataFrame(rows, BRONZE_SCHEMA)
+    for i, part in enumerate([F.col("batch_id") < 2, F.col("batch_id") >= 2]):
+        messages.where(part).coalesce(1).write.parquet(f"{scratch}/in/arrival-{i}")
+        source = spark.readStream.schema(BRONZE_SCHEMA).parquet(scratch + "/in/*")
+        layers = Monitor(spark, scratch + "/out", rules, batch_column="batch_id", schema=schema).run_available(source)
+    cols = ["offset", "quality_status", "quality_reason"]
+    assert _rows(layers.read(L.SILVER), cols) == [(i, *want) for i, (_, _, *want) in enumerate(payloads)]
+    assert _rows(layers.read(L.SEEN_KEYS), ["key", "first_batch_id"]) == [("1", 0), ("2", 1), ("3", 2)]
+    assert layers.read(L.SILVER).schema["at"].dataType == T.TimestampType()
+    rebuilt = reprocess_bronze(layers.read(L.BRONZE), scratch + "/again", rules, schema=schema)
+    for layer in (L.SILVER, L.QUALITY_RESULTS, L.SEEN_KEYS):
+        assert _rows(rebuilt.read(layer), ["*"]) == _rows(layers.read(layer), ["*"])
