@@ -134,3 +134,21 @@ def preview(labelled: DataFrame, n: int = 20, batch: str = "batch_id",
     w = Window.partitionBy(batch).orderBy(*[F.asc(c) for c in order])
     ranked = labelled.withColumn("__rowvet_rank", F.row_number().over(w))
     return ranked.where(F.col("__rowvet_rank") <= n).select(batch, "partition", "offset", *REPORT_COLUMNS)
+
+
+def problem_shares(labelled: DataFrame, *groups: str) -> DataFrame:
+    """``total_records``, ``problem_records`` (not VALID) and ``problem_share`` of every group.
+
+    Null is a group of its own.  Counts are aggregated before the shuffle, so a group may hold any
+    share of the records.
+    """
+    counts = labelled.groupBy(*groups).agg(
+        F.count("*").alias("total_records"), F.count_if(~_is(VALID)).alias("problem_records")
+    )
+    return counts.withColumn("problem_share", F.col("problem_records") / F.col("total_records"))
+
+
+def metrics_with_new_keys(metrics: DataFrame, seen_keys: DataFrame) -> DataFrame:
+    """Metrics rows with ``new_keys``, the number of keys that the batch was the first to hold."""
+    news = seen_keys.groupBy(F.col("first_batch_id").cast("int").alias("batch_id")).agg(F.count("*").alias("new_keys"))
+    return metrics.join(news, "batch_id", "left").fillna(0, ["new_keys"])

@@ -11,6 +11,10 @@ batch.  They resolve on read: the latest metrics row of each batch wins, and a
 key keeps its smallest first batch; writers also skip keys already present, so a
 replayed batch adds nothing.
 
+Append-only layers gather many small files.  ``compact`` rewrites one into a new version of
+its folder, ``v1``, ``v2`` and so on.  A version counts once Spark has marked it as complete, which is
+a single step: readers and writers then use it, and until then the one before.
+
 Readers use the declared schema, read only ``*.parquet`` files (so files of
 other writers and uncommitted task output are ignored), and get zero rows, not an
 error, for a missing layer.
@@ -28,12 +32,14 @@ from rowvet.schemas import (
     BRONZE_SCHEMA, LINEAGE, METRICS_SCHEMA, OFFSETS_SCHEMA, SEEN_KEYS_SCHEMA, TRANSACTION_SCHEMA,
     quality_results_schema, silver_schema,
 )
-from rowvet.session import has_files, path_exists
+from rowvet.session import child_names, folder_bytes, has_files, path_exists
 
 ROWS_PER_FILE = 1_000_000
 # Per-batch size tables up to this many rows are broadcast.
 MAX_BROADCAST_BATCHES = 1_000_000
 
+COMPACT_FILE_BYTES = 1 << 30
+
 BRONZE = "bronze"
 SILVER = "silver"
 QUALITY_RESULTS = "quality_results"
@@ -103,7 +109,36 @@ class Layers:
         return {BRONZE: BRONZE_SCHEMA, METRICS: METRICS_SCHEMA, SEEN_KEYS: SEEN_KEYS_SCHEMA, OFFSETS: OFFSETS_SCHEMA}[layer]
 
     def path(self, layer: str) -> str:
-        return f"{self.root.rstrip('/')}/{layer}"
+        """The folder that holds the layer; for an append-only one, its newest complete version."""
+        folder = f"{self.root.rstrip('/')}/{layer}"
+        if layer in RECORD_LAYERS:
+            return folder
+        return f"{folder}/v{max(self._versions(folder, complete=True), default=0)}"
+
+    def _versions(self, folder: str, complete: bool) -> list[int]:
+        # The first version grows batch by batch; every other one is written whole.
+        names = child_names(self.spark, folder)
+        found = [int(name[1:]) for name in names if name[:1] == "v" and name[1:].isdigit()]
+        return [v for v in found if not complete or v == 0 or path_exists(self.spark, f"{folder}/v{v}/_SUCCESS")]
+
+    def compact(self, layer: str, file_bytes: int = COMPACT_FILE_BYTES) -> None:
+        """Rewrite an append-only layer into files of about ``file_bytes``, one if it is smaller.
+
+        Readers see the same rows before and after.  Whatever interrupts the rewrite, the version
+        before stays in use.  Nothing may be appended meanwhile: call this between
+        micro-batches, or let the monitor do it.  Earlier versions are left for readers that
+        still use them, and for the storage's own clean-up.
+        """
+        if layer in RECORD_LAYERS:
+            raise ValueError(f"{layer} is not append-only")
+        old = self.path(layer)
+        if not has_files(self.spark, old):
+            return
+        files = folder_bytes(self.spark, old) // file_bytes + 1
+        folder = f"{self.root.rstrip('/')}/{layer}"
+        new = max(self._versions(folder, complete=False)) + 1
+        rows = self._resolved(layer)
+        (rows.coalesce(1) if files == 1 else rows.repartition(files)).write.parquet(f"{folder}/v{new}")
 
     @property
     def checkpoint(self) -> str:
@@ -133,16 +168,20 @@ class Layers:
             write_partitions(rows, self.path(layer), "batch_id")
 
     def read(self, layer: str) -> DataFrame:
+        return self._resolved(layer).select(*self.schema(layer).fieldNames())
+
+    def _resolved(self, layer: str) -> DataFrame:
+        """The rows that count, with all stored columns."""
         schema = self.schema(layer)
         if layer == METRICS:
             stored = T.StructType(schema.fields + [T.StructField(_WRITTEN_AT, T.TimestampType())])
             rows = read_parquet(self.spark, self.path(layer), stored)
-            latest = F.max_by(F.struct(*schema.fieldNames()), F.col(_WRITTEN_AT)).alias("m")
+            latest = F.max_by(F.struct(*stored.fieldNames()), F.col(_WRITTEN_AT)).alias("m")
             return rows.groupBy("batch_id").agg(latest).select("m.*")
+        rows = read_parquet(self.spark, self.path(layer), schema)
         if layer == SEEN_KEYS:
-            rows = read_parquet(self.spark, self.path(layer), schema)
             return rows.groupBy("key").agg(F.min("first_batch_id").alias("first_batch_id"))
-        return read_parquet(self.spark, self.path(layer), schema)
+        return rows
 
     def read_raw(self, layer: str) -> DataFrame:
         """Stored rows without read-time resolution (for inspection)."""
@@ -150,7 +189,7 @@ class Layers:
         return read_parquet(self.spark, self.path(layer), schema)
 
     def has_output(self) -> bool:
-        return any(has_files(self.spark, self.path(layer)) for layer in LAYERS)
+        return any(has_files(self.spark, f"{self.root.rstrip('/')}/{layer}") for layer in LAYERS)
 
     # -- taking over an earlier deployment ---------------------------------
     @property

@@ -64,6 +64,7 @@ class Monitor:
         clock: Callable[[], str] = utc_now_iso,
         key_state: bool = True,
         schema: T.StructType = TRANSACTION_SCHEMA,
+        compact_every: int = 1000,
     ):
         self.spark = spark
         self.layers = L.Layers(spark, root, schema)
@@ -73,6 +74,7 @@ class Monitor:
         self.batch_column = batch_column
         self.clock = clock
         self.key_state = key_state
+        self.compact_every = compact_every
         self.first_batch = 0
         self._marks: dict[tuple[str, int], int] = {}
         self._marked_to: int | None = None
@@ -207,6 +209,9 @@ class Monitor:
                 self._marked_to = row["batch_id"] + 1
 
     def process_batch(self, batch_df: DataFrame, epoch_id: int) -> None:
+        if epoch_id and epoch_id % self.compact_every == 0:
+            for layer in (L.METRICS, L.SEEN_KEYS, L.OFFSETS):
+                self.layers.compact(layer)
         new_keys = env = labelled = matched = None
         try:
             if KIND in batch_df.columns:

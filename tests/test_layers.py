@@ -1,5 +1,7 @@
 """Replay-safe layers: rewriting a batch changes nothing; missing layers read empty."""
 
+import os
+
 from pyspark.sql import functions as F
 
 from rowvet.operators import duplicates as D
@@ -59,3 +61,26 @@ def test_reprocess_twice_leaves_same_layers(spark, small, scratch):
     assert first == again
     expected = _rows(to_silver(label_records(bronze)))
     assert first[L.SILVER] == expected
+
+
+def test_compaction_keeps_rows_and_survives_interruption(spark, small, scratch):
+    labelled = label_records(table(spark, small, "bronze_landing")).persist()
+    layers = L.Layers(spark, scratch)
+
+    def append(part):
+        layers.write(L.METRICS, batch_metrics(labelled.where(part), stamp="now"))
+        layers.write(L.SEEN_KEYS, D.merge_seen_keys(labelled.where(part)))
+
+    for part in ("batch_id < 100", "batch_id between 100 and 500", "batch_id between 100 and 500"):
+        append(part)
+    small_layers = (L.METRICS, L.SEEN_KEYS)
+    before = {name: _rows(layers.read(name)) for name in small_layers}
+    os.makedirs(f"{scratch}/metrics/v1/_temporary")  # what a rewrite leaves that was cut short
+    for _ in range(2):
+        for name in small_layers:
+            layers.compact(name)
+            assert _rows(layers.read(name)) == before[name]
+            assert len(layers.read_raw(name).inputFiles()) == 1
+    append("batch_id >= 400")
+    assert _rows(layers.read(L.SEEN_KEYS)) == _rows(D.merge_seen_keys(labelled))
+    assert _rows(layers.read(L.METRICS)) == _rows(batch_metrics(labelled, stamp="now"))
