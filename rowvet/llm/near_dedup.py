@@ -2,11 +2,12 @@
 
 Texts with equal shingle sets form a class, and one text stands for each class.  Texts
 that agree in a whole band of their signatures share a bucket.  Within a bucket all are
-compared with one hub first, on full sets, which joins most true groups.  What is left
-are pairs of one bucket in different groups.  A bound on their common shingles, from
-what they share with the hub and how many of their other shingles occur elsewhere at
-all, excludes most of these; the rest are compared on full sets.  No link between texts
-sharing a bucket is thus lost, and groups of copies are never spread out into pairs.
+compared with one hub first, on full sets, which joins most true groups.  Where that
+leaves several groups in a bucket, all are compared with a second hub, the text with the
+fewest shingles of its own.  What is left are pairs of one bucket in different groups.
+Their similarity follows from how each differs from that hub, so nothing but links leaves
+the last join.  No link between texts sharing a bucket is thus lost, and groups of copies
+are never spread out into pairs.
 
 Two texts of similarity s share a bucket with probability 1 - (1 - s^6)^42 at the
 defaults: over 0.999997 for s = 0.8.
@@ -96,29 +97,64 @@ def _similar(common: Column, n_a: Column, n_b: Column, percent: int) -> Column:
     return 100 * common >= percent * (n_a + n_b - common)
 
 
-def _open_pairs(
-    members: DataFrame, classes: DataFrame, compared: DataFrame, groups: DataFrame, sets: DataFrame, percent: int
-) -> DataFrame:
-    """Pairs of a bucket in different groups that may still be similar enough."""
+def _split_buckets(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """The members of buckets that hold texts of different groups, with their ``group``."""
     grouped = members.join(groups, F.col("id") == F.col("node"), "left").withColumn("group", F.coalesce("root", "id"))
     split = grouped.groupBy("key").agg(F.min("group").alias("g"), F.max("group").alias("h")).where("g != h")
-    left = grouped.join(split, "key", "left_semi").select("key", "id", "hub", "group").checkpoint()
+    return grouped.join(split, "key", "left_semi").select("key", "id", "group").checkpoint()
+
 
-    # Of each text: its shingles that occur in another text of these buckets.
-    elements = sets.join(left, "id", "left_semi").select("id", F.explode("shingles").alias("s"))
+def _shared_shingles(texts: DataFrame, sets: DataFrame) -> DataFrame:
+    """Of each text: the size of its set, ``n``, and how many of its shingles another text has too, ``n_shared``."""
+    elements = sets.join(texts, "id", "left_semi").select("id", F.explode("shingles").alias("s"))
     shared = elements.groupBy("s").agg(F.count("*").alias("n")).where("n > 1")
     counts = elements.join(shared, "s", "left_semi").groupBy("id").agg(F.count("*").alias("n_shared"))
-    sizes = sets.select("id", F.size("shingles").alias("n")).join(counts, "id")
-    with_hub = compared.select(F.col("a").alias("id"), F.col("b").alias("hub"), "common")
+    return sets.select("id", F.size("shingles").alias("n")).join(counts, "id").checkpoint()
+
+
+def _central(members: DataFrame, sizes: DataFrame) -> DataFrame:
+    """The members with the ``hub`` of their bucket: the text with the fewest shingles of its own.
+
+    Copies that were changed independently share only what none of them changed.  Two such
+    copies that are similar are therefore similar to the least changed one as well.
+    """
+    own = F.struct((F.col("n") - F.col("n_shared")).alias("own"), "id")
+    hubs = members.join(sizes, "id").groupBy("key").agg(F.min(own)["id"].alias("hub"))
+    return members.join(hubs, "key").checkpoint()
+
+
+def _differences(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """Every member compared with its hub: what it lacks of the hub's set, and what it has besides."""
+    pairs = members.select("id", "hub").distinct()
+    own = sets.select("id", F.col("shingles").alias("_own"))
+    hubs = sets.select(F.col("id").alias("hub"), F.col("shingles").alias("_hub"))
+    return (
+        pairs.join(own, "id")
+        .join(hubs, "hub")
+        .select("id", "hub", F.array_except("_hub", "_own").alias("lacks"), F.array_except("_own", "_hub").alias("extra"), F.size("_hub").alias("n_hub"))
+        .checkpoint()
+    )
+
+
+def _further_links(members: DataFrame, classes: DataFrame, differences: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
+    """Links between texts of one bucket that are in different groups.
+
+    What two texts have in common follows from their differences from the hub, so no full set
+    is needed, and only links leave the join.
+    """
     rows = (
-        left.join(sizes.join(classes.select("id", "keys"), "id"), "id")
-        .join(with_hub, ["id", "hub"], "left")
-        # The hub has all its shingles in common with itself; those no other text has don't matter.
-        .withColumn("in_hub", F.when(F.col("id") == F.col("hub"), F.col("n_shared")).otherwise(F.coalesce("common", F.lit(0))))
-        .select("key", "id", "group", "keys", "n", "in_hub", (F.col("n_shared") - F.col("in_hub")).alias("outside"))
+        members.join(sizes.where(100 * F.col("n_shared") >= percent * F.col("n")), "id")
+        .join(classes.select("id", "keys"), "id")
+        .join(differences, ["id", "hub"])
+        .withColumn("in_hub", F.col("n_hub") - F.size("lacks"))
+        # Of the rest, only what some other text has too can be common.
+        .withColumn("outside", F.greatest(F.col("n_shared") - F.col("in_hub"), F.lit(0)))
+        .select("key", "id", "group", "keys", "n", "n_hub", "in_hub", "outside", "lacks", "extra")
     )
     a, b = rows.alias("a"), rows.alias("b")
     most = F.least("a.in_hub", "b.in_hub") + F.least("a.outside", "b.outside")
+    both_lack, both_have = F.size(F.array_intersect("a.lacks", "b.lacks")), F.size(F.array_intersect("a.extra", "b.extra"))
+    common = F.col("a.in_hub") + F.col("b.in_hub") - F.col("a.n_hub") + both_lack + both_have
     place = F.array_position("a.keys", F.col("a.key")).cast("int")
     seen = F.arrays_overlap(F.slice("a.keys", F.lit(1), place - 1), F.slice("b.keys", F.lit(1), place - 1))
     condition = (
@@ -127,6 +163,7 @@ def _open_pairs(
         & (F.col("a.group") != F.col("b.group"))
         & _similar(most, F.col("a.n"), F.col("b.n"), percent)
         & ~seen  # each pair once, in the first bucket that it shares
+        & _similar(common, F.col("a.n"), F.col("b.n"), percent)
     )
     return a.join(b, condition).select(F.col("a.id").alias("a"), F.col("b.id").alias("b"))
 
@@ -140,7 +177,8 @@ def near_duplicates(
     of ``percent`` / 100 or more; ``component_id`` is the smallest id reachable by links.
     Texts with fewer words have their whole sequence as one shingle.  Null texts and
     texts without words have an empty set and no links.  ``id_col`` must hold integers.  Rows
-    that repeat an id belong to one document.  An empty table gives an empty result.
+    that repeat an id belong to one document.  Rows without an id get the group of their text, and
+    are kept if no row with an id has a text like it.  An empty table gives an empty result.
     """
     checkpoint_root(docs.sparkSession)
     texts = _texts(docs, id_col, text_col)
@@ -157,13 +195,22 @@ def near_duplicates(
         .dropDuplicates(["id"])
         .checkpoint()
     )
-    stars = members.where("id != hub").select(F.col("id").alias("a"), F.col("hub").alias("b")).distinct()
-    compared = _compare(stars, sets).checkpoint()
     similar = _similar(F.col("common"), F.col("n_a"), F.col("n_b"), percent)
-    links = compared.where(similar).select("a", "b")
-    groups = components(links)
-    more = _compare(_open_pairs(members, classes, compared, groups, sets, percent), sets).where(similar).select("a", "b")
+
+    stars = members.where("id != hub").select(F.col("id").alias("a"), F.col("hub").alias("b")).distinct()
+    groups = components(_compare(stars, sets).where(similar).select("a", "b"))
+
+    left = _split_buckets(members, groups)
+    sizes = _shared_shingles(left, sets)
+    left = _central(left, sizes)
+    differences = _differences(left, sets)
+    ends = sizes.select("id", "n").join(differences, "id")
+    near_hub = _similar(F.col("n_hub") - F.size("lacks"), F.col("n"), F.col("n_hub"), percent)
+    more = ends.where(near_hub & (F.col("id") != F.col("hub"))).select("id", "hub")
     groups = components(groups.toDF("a", "b").union(more))
+    hubs = left.select("key", "hub").distinct()
+    left = _split_buckets(left.select("key", "id"), groups).join(hubs, "key")
+    groups = components(groups.toDF("a", "b").union(_further_links(left, classes, differences, sizes, percent)))
 
     named = classes.select(F.col("digest").alias("_digest"), F.col("id").alias("_class")).join(
         groups, F.col("_class") == F.col("node"), "left"
@@ -176,5 +223,5 @@ def near_duplicates(
         F.col("id").alias(id_col),
         F.col("n").alias("n_shingles"),
         component.alias("component_id"),
-        (F.col("id") == component).alias("kept"),
+        F.coalesce(F.col("id") == component, component.isNull()).alias("kept"),
     )
