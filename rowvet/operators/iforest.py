@@ -170,6 +170,11 @@ class IsolationForestModel:
             value[t[leaf], i[leaf]] = depth[leaf] + average_path_length(self.nodes["size"].to_numpy()[leaf])
             norm = float(average_path_length([self.sample_size])[0])
             self._arrays = {"feat": feat, "split": split, "value": value, "depth": self.max_depth, "norm": norm}
+            if len(self.features) == 1:
+                # The score changes at split values only, so one score per stretch between them will do.
+                breaks = np.unique(s[~leaf])
+                inside = np.concatenate([[-np.inf], breaks])
+                self._arrays |= {"scores": _walk_trees(self._arrays, inside[:, None]), "breaks": breaks}
         return self._arrays
 
     def score_numpy(self, X: np.ndarray) -> np.ndarray:
@@ -253,6 +258,13 @@ class IsolationForestModel:
 
 
 def _score_arrays(a: dict, X: np.ndarray) -> np.ndarray:
+    if "breaks" not in a:
+        return _walk_trees(a, X)
+    x = X[:, 0]
+    return np.where(np.isnan(x), np.nan, a["scores"][np.searchsorted(a["breaks"], x, side="right")])
+
+
+def _walk_trees(a: dict, X: np.ndarray) -> np.ndarray:
     n = len(X)
     if n == 0:
         return np.zeros(0)
