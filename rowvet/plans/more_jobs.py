@@ -92,6 +92,13 @@ def clean_records(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def written_clean_records(spark: SparkSession, folder: str) -> DataFrame:
+    """The clean records, written once for jobs that read them several times."""
+    path = run_folder(spark, "clean-records")
+    clean_records(spark, folder).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def inject_missing(spark: SparkSession, folder: str) -> DataFrame:
     """Clean records with one of customer, amount, method or location nulled."""
     out = faults.inject_missing(clean_records(spark, folder), FAULT_SEED)
@@ -117,14 +124,14 @@ def inject_outlier(spark: SparkSession, folder: str) -> DataFrame:
 
 def inject_duplicate(spark: SparkSession, folder: str) -> DataFrame:
     """Clean records, a share of them replaced by copies of earlier records."""
-    out = faults.inject_duplicate(clean_records(spark, folder), 0.02, FAULT_SEED)
+    out = faults.inject_duplicate(written_clean_records(spark, folder), 0.02, FAULT_SEED)
     return out.select(*LINEAGE, "batch_id", "copied", *TRANSACTION_FIELDS)
 
 
 def fault_mix(spark: SparkSession, folder: str, config_id: str = BASE_CONFIG) -> DataFrame:
     """Clean records with one outcome each, drawn at a stored configuration's fault rates."""
     _, config = rules_from_config(spark, folder, config_id)
-    return faults.inject_fault_mix(clean_records(spark, folder), config["quality_injection_rates"], FAULT_SEED)
+    return faults.inject_fault_mix(written_clean_records(spark, folder), config["quality_injection_rates"], FAULT_SEED)
 
 
 def inject_fault_mix(spark: SparkSession, folder: str) -> DataFrame:
