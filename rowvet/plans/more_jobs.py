@@ -29,8 +29,15 @@ FAULT_SEED = 42
 
 # The events rule set: values must be positive, event types come from a fixed list,
 # values above 100000 are anomalies, and events repeat by event_id across days.
-EVENT_SCHEMA = T.StructType.fromDDL(
-    "event_id long, ts timestamp, user_id long, event_type string, value double, props string"
+EVENT_SCHEMA = T.StructType(
+    [
+        T.StructField("event_id", T.LongType()),
+        T.StructField("ts", T.TimestampType()),
+        T.StructField("user_id", T.LongType()),
+        T.StructField("event_type", T.StringType()),
+        T.StructField("value", T.DoubleType()),
+        T.StructField("props", T.StringType()),
+    ]
 )
 EVENT_TYPES = ("click", "view", "signup", "purchase", "error")
 EVENT_RULES = RuleSet(
