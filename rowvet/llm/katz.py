@@ -1,388 +1,304 @@
 """Katz backoff language model over words, with Good-Turing discounts.
 
 Texts are sequences of lower-cased words (A-Z only) closed by an end token.  The model
-has pairs of tokens, backing off to single tokens.  The ``VOCABULARY`` most frequent
-words have numbers; all other words, unseen ones included, form one class and share its
-probability evenly.  The number arrays are thus bounded and can be broadcast.
+knows every n-gram of the training texts up to its order and backs off recursively:
 
-Pair counts are kept in a table partitioned by a hash of the pair.  Texts are scored
-where the counts are: their pairs go to the partitions, sums per text come back.  The few
-pairs that make up more than 1/``HOT`` of all text are scored on the spot, so no
-partition receives a hot pair.
+    P(w | h) = discount(c(h w)) * c(h w) / (c(h) + 1)     if h w was seen
+             = backoff(h) * P(w | h without its first word)   otherwise
 
-    P(w | h) = discount(c(h, w)) * c(h, w) / (c(h) + 1)     if the pair was seen
-             = backoff(h) * P(w)                            otherwise
+Single words end the recursion: P(w) = c(w) / (N + 1), and 1 / (N + 1) is shared by all words
+never seen.  ``backoff(h)`` is the mass that the words seen after h leave, divided by their
+complement's mass in the lower order, so the probabilities after each h add up to 1.
 
-``backoff(h)`` is the mass that the seen pairs of h leave, divided by the sum of P(w)
-over the words not seen after h, so the probabilities after each h add up to 1.
+N-grams are known by 64-bit hashes.  Texts are handled in groups of a few megabytes:
+
+1. Each group names its distinct n-grams once, with how often its training texts hold them.
+   A frequent n-gram thus makes one entry a group, however common it is.
+2. The entries are dealt by ranges of hashes.  Each range adds up its counts and answers every
+   group with the counts of the n-grams that it named, in the same order.
+3. With all its counts at hand, each group scores its texts token by token.  It also adds up
+   what its training texts contribute to each history's backoff weight.
+4. Where a text backs off, the history's weight is joined from the table of backoff weights.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
-from dataclasses import dataclass, field
 from itertools import chain, count
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowvet.llm.packed import pack, pack_sorted, sum_by_key, unpack, unpack_sorted
 from rowvet.llm.shingles import mix
 from rowvet.session import run_folder
 
-VOCABULARY = 1 << 20
-BITS = 21
-HOT = 1 << 16
+ORDER = 2
 GOOD_TURING = 5
-BUCKET_TOKENS = 2_000_000
-CHUNK_TOKENS = 1_000_000
+GROUP_BYTES = 5_000_000
+RANGE_BYTES = 12_000_000
 END = b""
-PACKED = "bucket int, words boolean, keys binary, counts binary"
-
+BEGIN = b" "  # no word holds a space
 
-def word_hash(word: bytes) -> int:
-    return xxhash.xxh64_intdigest(word)
+TEXTS = "group long, ids array<bigint>, held_out array<boolean>, texts array<binary>"
+NAMED = "group long, size int, part int, keys array<bigint>, counts array<int>"
+#: ``sums``: occurrences of all n-grams, then how many n-grams occur once, twice and so on.
+COUNTED = "group long, size int, part int, counts array<bigint>, sums array<bigint>"
+SCORED = (
+    "texts array<struct<text:bigint,id:bigint,held_out:boolean,n_tokens:bigint,n_known:bigint,base:double,score:double>>,"
+    " backed_off array<struct<text:bigint,history:bigint,times:bigint>>,"
+    " histories array<struct<history:bigint,seen:double,lower:double>>"
+)
 
 
 def tokens(text: bytes | None) -> list[bytes]:
     return [*(text or b"").lower().split(), END]
 
 
-@dataclass
-class Model:
-    """Everything about single words, and the sums needed to score pairs."""
-
-    hashes: np.ndarray  # of the numbered words, sorted; a word's number is its position
-    counts: np.ndarray  # by number; the last is the class of all other words
-    total: int
-    types: int
-    rare_types: int
-    buckets: int
-    discounts: np.ndarray | None = None  # by pair count, up to GOOD_TURING
-    backoff: np.ndarray | None = None  # log10, by number
-    hot_pairs: np.ndarray = field(default_factory=lambda: np.zeros(0, np.uint64))
-    hot_counts: np.ndarray = field(default_factory=lambda: np.zeros(0, np.int64))
-
-    def single(self) -> np.ndarray:
-        """P(w) by number; one token is set aside for words never seen."""
-        counts = self.counts + 0.0
-        counts[-1] += 1
-        counts /= counts.sum()
-        return counts
-
-    def seen(self, pairs: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        """P(w | h) of pairs with the given counts above 0."""
-        discount = np.append(self.discounts, 1.0)[np.minimum(counts, GOOD_TURING + 1)]
-        return discount * counts / (self.counts[(pairs >> np.uint64(BITS)).astype(np.int64)] + 1)
-
-    def log_pairs(self, pairs: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        history, word = (pairs >> np.uint64(BITS)).astype(np.int64), (pairs & np.uint64((1 << BITS) - 1)).astype(np.int64)
-        lower = self.backoff[history] + np.log10(self.single()[word])
-        return np.where(counts > 0, np.log10(np.maximum(self.seen(pairs, np.maximum(counts, 1)), 1e-300)), lower)
-
-
-def read_tokens(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Of a group of texts: each token's place among the distinct ones, their hashes, tokens per text."""
-    places: defaultdict[bytes, int] = defaultdict(count().__next__)
-    words = [tokens(text) for text in texts]
-    lengths = np.fromiter(map(len, words), np.int64, len(words))
-    at = np.fromiter(map(places.__getitem__, chain.from_iterable(words)), np.int32, int(lengths.sum()))
-    return at, np.fromiter(map(word_hash, places), np.uint64, len(places)), lengths
-
+def _before(values: np.ndarray, starts: np.ndarray, begin: int) -> np.ndarray:
+    """The value of the token before each token; ``begin`` for the first of a text."""
+    before = np.roll(values, 1)
+    before[starts] = begin
+    return before
 
-def numbers_of(hashes: np.ndarray, model: Model) -> np.ndarray:
-    """The number of each word, that of the common class for words without one."""
-    rare = len(model.hashes)
-    if not rare:
-        return np.zeros(len(hashes), np.uint64)
-    found = np.minimum(np.searchsorted(model.hashes, hashes), rare - 1)
-    return np.where(model.hashes[found] == hashes, found, rare).astype(np.uint64)
-
-
-def pairs_of(numbers: np.ndarray) -> np.ndarray:
-    """Each token's number behind that of the token before it.
-
-    Every text ends with the end token, which thus also opens the next one.
-    """
-    return np.concatenate([numbers[-1:], numbers[:-1]]) << np.uint64(BITS) | numbers
 
+def _longer(keys: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """Hashes of n-grams with one more word at their end."""
+    return mix(mix(keys) + words)
 
-def _bucket(keys: np.ndarray, buckets: int) -> np.ndarray:
-    return (mix(keys) % np.uint64(buckets)).astype(np.int64)
 
+def begin_keys(order: int) -> np.ndarray:
+    """Hashes of the histories of 1, 2, ... words that stand before the first word of a text."""
+    word = np.array([xxhash.xxh64_intdigest(BEGIN)], np.uint64)
+    keys = [word]
+    while len(keys) < order:
+        keys.append(_longer(keys[-1], word))
+    return np.concatenate(keys)
 
-def _split(keys: np.ndarray, buckets: int) -> Iterator[tuple[int, np.ndarray]]:
-    """For each bucket the positions of its keys, in order."""
-    bucket = _bucket(keys, buckets)
-    order = np.argsort(bucket, kind="stable")
-    ends = np.cumsum(np.bincount(bucket, minlength=buckets))
-    for b, part in enumerate(np.split(order, ends[:-1])):
-        if len(part):
-            yield b, part
 
+def ngrams(texts: list[bytes | None], order: int) -> tuple[np.ndarray, list[tuple[np.ndarray, np.ndarray]]]:
+    """Tokens per text, and for each size the sorted distinct hashes and every token's place among them.
 
-def _packed(rows: list[tuple]) -> pa.RecordBatch:
-    columns = zip(*rows) if rows else ([], [], [], [])
-    kinds = (pa.int32(), pa.bool_(), pa.binary(), pa.binary())
-    return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["bucket", "words", "keys", "counts"])
+    A token stands for the n-gram that ends with it.
+    """
+    numbers: defaultdict[bytes, int] = defaultdict(count().__next__)
+    words = [tokens(text) for text in texts]
+    lengths = np.fromiter(map(len, words), np.int64, len(words))
+    at = np.fromiter(map(numbers.__getitem__, chain.from_iterable(words)), np.int64, int(lengths.sum()))
+    keys, places = np.unique(np.fromiter(map(xxhash.xxh64_intdigest, numbers), np.uint64, len(numbers)), return_inverse=True)
+    found = [(keys, places[at])]
+    single = keys[places[at]]
+    starts, ends = np.cumsum(lengths) - lengths, single
+    for begin in begin_keys(order)[: order - 1]:
+        ends = _longer(_before(ends, starts, begin), single)
+        found.append(np.unique(ends, return_inverse=True))
+    return lengths, found
 
 
-def _grouped_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple]]:
-    """Rows in groups of about ``CHUNK_TOKENS`` tokens (at five bytes or more each)."""
-    group, size = [], 0
-    for batch in batches:
-        for at in range(0, batch.num_rows, 64):  # so that few texts are held twice
-            for row in zip(*(c.to_pylist() for c in batch.slice(at, 64).columns)):
-                group.append(row)
-                size += len(row[-1] or b"")
-                if size >= 5 * CHUNK_TOKENS:
-                    yield group
-                    group, size = [], 0
-    if group:
-        yield group
+def _structs(kind: str, columns: dict[str, np.ndarray]) -> pa.Array:
+    """One list holding a struct for each row of the columns."""
+    rows = pa.StructArray.from_arrays([pa.array(c) for c in columns.values()], list(columns))
+    return pa.ListArray.from_arrays(pa.array([0, len(rows)], pa.int32()), rows)
 
 
-def word_counts(texts: DataFrame) -> DataFrame:
-    """``hash`` and ``n`` of every distinct token."""
+def group_texts(docs: DataFrame) -> DataFrame:
+    """Rows of ``docs`` (``id``, ``held_out``, ``text``) in groups of about ``GROUP_BYTES``, one row each."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group in _grouped_texts(batches):
-            at, hashes, _ = read_tokens([text for (text,) in group])
-            yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(np.bincount(at))], ["hash", "n"])
-
-    return texts.mapInArrow(run, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n"))
-
-
-def _numbered(words: DataFrame) -> Model:
-    """Numbers the most frequent words: all from the smallest count on that fits."""
-    sizes = words.groupBy("n").agg(F.count("*").alias("types"))
-    running = F.sum("types").over(Window.orderBy(F.desc("n")))
-    least = sizes.withColumn("r", running).where(F.col("r") <= VOCABULARY).agg(F.min("n")).first()[0] or 1
-    sums = words.agg(F.sum("n"), F.count("*"), F.sum((F.col("n") < least).cast("long"))).first()
-    head = words.where(F.col("n") >= least).toArrow()  # at most VOCABULARY rows
-    hashes = head["hash"].to_numpy().view(np.uint64)
-    order = np.argsort(hashes)
-    counts = head["n"].to_numpy()[order]
-    total = int(sums[0] or 0)
-    return Model(
-        hashes[order], np.append(counts, total - counts.sum()), total, int(sums[1]), int(sums[2] or 0),
-        total // BUCKET_TOKENS + 1,
-    )
-
+        group = TaskContext.get().partitionId() << 16  # numbers of its groups follow
+        rows, size = [], 0
 
-def pair_counts(texts: DataFrame, model: Model) -> DataFrame:
-    """The packed counts of every pair of tokens, one row per bucket."""
-    shared = texts.sparkSession.sparkContext.broadcast(model)
+        def packed() -> pa.RecordBatch:
+            kinds = (pa.int64(), pa.bool_(), pa.binary())
+            lists = [pa.array([c], pa.list_(k)) for c, k in zip(zip(*rows), kinds)]
+            return pa.RecordBatch.from_arrays([pa.array([group]), *lists], ["group", "ids", "held_out", "texts"])
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group in _grouped_texts(batches):
-            at, hashes, _ = read_tokens([text for (text,) in group])
-            pairs, counts = np.unique(pairs_of(numbers_of(hashes, shared.value)[at]), return_counts=True)
-            yield _packed(
-                [(b, False, pack_sorted(pairs[p]), pack(counts[p])) for b, p in _split(pairs, shared.value.buckets)]
-            )
+        for batch in batches:
+            for at in range(0, batch.num_rows, 64):  # so that few texts are held twice
+                for row in zip(*(c.to_pylist() for c in batch.slice(at, 64).columns)):
+                    rows.append(row)
+                    size += len(row[2] or b"") + 1
+                    if size >= GROUP_BYTES:
+                        yield packed()
+                        group, rows, size = group + 1, [], 0
+        if rows:
+            yield packed()
 
-    def merge(table: pa.Table) -> pa.Table:
-        keys = np.concatenate([unpack_sorted(k) for k in table["keys"].to_pylist()])
-        counts = np.concatenate([unpack(c, np.int64) for c in table["counts"].to_pylist()])
-        keys, counts = sum_by_key(keys, counts)
-        return pa.Table.from_batches([_packed([(table["bucket"][0].as_py(), False, pack_sorted(keys), pack(counts))])])
+    return docs.mapInArrow(run, TEXTS)
 
-    return texts.mapInArrow(run, PACKED).groupBy("bucket").applyInArrow(merge, PACKED)
 
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    for batch in batches:
+        for at in range(batch.num_rows):
+            yield {name: column[at] for name, column in zip(batch.schema.names, batch.columns)}
 
-def _discounts(pairs: DataFrame) -> np.ndarray:
-    """Katz's discounts for counts 0 to GOOD_TURING from the numbers of pairs by count.
 
-    Where these numbers give no discount between 0 and 1, as in small texts, half an
-    occurrence is taken off instead.
-    """
+def name_ngrams(texts: DataFrame, order: int, parts: int) -> DataFrame:
+    """Each group's distinct n-grams by range of hashes, with their occurrences in its training texts."""
+    edges = np.arange(1, parts, dtype=np.uint64) * np.uint64(((1 << 64) - 1) // parts)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(GOOD_TURING + 2, np.int64)
-        for batch in batches:
-            for counts in batch.column("counts").to_pylist():
-                c = unpack(counts, np.int64)
-                total += np.bincount(c[c <= GOOD_TURING + 1], minlength=GOOD_TURING + 2)
-        yield pa.RecordBatch.from_arrays([pa.array(range(len(total)), pa.int64()), pa.array(total)], ["r", "n"])
-
-    sums = dict(pairs.mapInArrow(run, "r long, n long").groupBy("r").agg(F.sum("n")).collect())
-    n = np.array([sums.get(r, 0) for r in range(GOOD_TURING + 2)], float)
-    r = np.arange(1, GOOD_TURING + 1)
+        for row in _rows(batches):
+            lengths, found = ngrams(row["texts"].as_py(), order)
+            train = np.repeat(~np.array(row["held_out"].as_py(), bool), lengths)
+            for size, (keys, places) in enumerate(found, 1):
+                times = np.bincount(places[train], minlength=len(keys)).astype(np.int32)
+                ends = np.concatenate([[0], np.searchsorted(keys, edges), [len(keys)]]).astype(np.int32)
+                some = np.flatnonzero(np.diff(ends)).astype(np.int32)
+                offsets = pa.array(np.append(ends[some], ends[-1]))
+                columns = [
+                    pa.array(np.full(len(some), row["group"].as_py())), pa.array(np.full(len(some), size, np.int32)), pa.array(some),
+                    pa.ListArray.from_arrays(offsets, pa.array(keys.view(np.int64))), pa.ListArray.from_arrays(offsets, pa.array(times)),
+                ]
+                yield pa.RecordBatch.from_arrays(columns, ["group", "size", "part", "keys", "counts"])
+
+    return texts.mapInArrow(run, NAMED)
+
+
+def count_ngrams(named: DataFrame) -> DataFrame:
+    """Answers each row of ``name_ngrams`` with the counts over all training texts."""
+
+    def run(table: pa.Table) -> pa.Table:
+        keys = table["keys"].combine_chunks()
+        lengths = keys.value_lengths().to_numpy(zero_copy_only=False)
+        distinct, places = np.unique(keys.flatten().to_numpy(), return_inverse=True)
+        counts = np.bincount(places, table["counts"].combine_chunks().flatten().to_numpy(), len(distinct)).astype(np.int64)
+        sums = np.bincount(np.minimum(counts, GOOD_TURING + 2), minlength=GOOD_TURING + 3)
+        sums[0] = counts.sum()
+        answers = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)), pa.array(counts[places]))
+        once = pa.array([sums.tolist()] + [None] * (len(table) - 1), pa.list_(pa.int64()))
+        return pa.table([table["group"], table["size"], table["part"], answers, once], ["group", "size", "part", "counts", "sums"])
+
+    return named.groupBy("size", "part").applyInArrow(run, COUNTED)
+
+
+def discounts(types: np.ndarray) -> np.ndarray:
+    """Katz's discounts for counts 0, 1, ... from how many n-grams occur once, twice and so on.
+
+    Counts above ``GOOD_TURING`` are not discounted.  Where the numbers give no discount
+    between 0 and 1, as in small texts, half an occurrence is taken off instead.
+    """
+    n, r = types.astype(float), np.arange(1, GOOD_TURING + 1)
     with np.errstate(divide="ignore", invalid="ignore"):
-        beyond = (GOOD_TURING + 1) * n[-1] / n[1]
-        found = ((r + 1) * n[2:] / (r * n[1:-1]) - beyond) / (1 - beyond)
+        beyond = (GOOD_TURING + 1) * n[GOOD_TURING] / n[0]
+        found = ((r + 1) * n[1 : GOOD_TURING + 1] / (r * n[:GOOD_TURING]) - beyond) / (1 - beyond)
     good = np.isfinite(found) & (found > 0) & (found < 1)
-    return np.concatenate([[0.0], np.where(good, found, (r - 0.5) / r)])
-
+    return np.concatenate([[0.0], np.where(good, found, (r - 0.5) / r), [1.0]])
 
-def fit(texts: DataFrame, folder: str) -> tuple[Model, DataFrame]:
-    """Counts ``texts`` (one binary column) and writes the tables to ``folder``.
 
-    Returns the model and the table of packed counts, partitioned by bucket: pairs, and the
-    exact counts of words without a number.
-    """
-    spark = texts.sparkSession
-    word_counts(texts).write.parquet(f"{folder}/words")
-    words = spark.read.schema("hash long, n long").parquet(f"{folder}/words")
-    model = _numbered(words)
-    least = int(model.counts[:-1].min()) if len(model.hashes) else 1
+def score_groups(texts: DataFrame, counted: DataFrame, order: int, sums: np.ndarray, train_texts: int) -> DataFrame:
+    """One row per group: its texts' sums without backoff weights, where they back off, and its
+    share of each history's seen mass and of the lower order's mass of the same words."""
+    total = int(sums[0, 0])
+    discount = [discounts(s[1:]) for s in sums]
+    begins = begin_keys(order)
 
-    def pack_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys = np.asarray(batch.column(0)).view(np.uint64)
-            order = np.argsort(keys)
-            keys, counts = keys[order], np.asarray(batch.column(1))[order]
-            yield _packed([(b, True, pack_sorted(keys[p]), pack(counts[p])) for b, p in _split(keys, model.buckets)])
-
-    rare = words.where(F.col("n") < least).mapInArrow(pack_words, PACKED)
-    pair_counts(texts, model).union(rare).write.partitionBy("bucket").parquet(f"{folder}/counts")
-    table = spark.read.schema(PACKED).parquet(f"{folder}/counts").select("bucket", "words", "keys", "counts")
-    pairs = table.where("not words")
-    model.discounts = _discounts(pairs)
-    shared = spark.sparkContext.broadcast(model)
-    hot = model.total // HOT
-
-    def by_history(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Per history: the probability of its seen words, and their sum of P(w)."""
-        m = shared.value
-        sums = np.zeros((2, len(m.counts)))
-        for batch in batches:
-            for keys, counts in zip(batch.column("keys").to_pylist(), batch.column("counts").to_pylist()):
-                keys, counts = unpack_sorted(keys), unpack(counts, np.int64)
-                history = (keys >> np.uint64(BITS)).astype(np.int64)
-                word = (keys & np.uint64((1 << BITS) - 1)).astype(np.int64)
-                for total, part in zip(sums, (m.seen(keys, counts), m.single()[word])):
-                    total += np.bincount(history, part, len(total))
-        at = np.flatnonzero(sums[0])
-        yield pa.RecordBatch.from_arrays([pa.array(at), *(pa.array(s[at]) for s in sums)], ["h", "seen", "lower"])
-
-    def hot_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for keys, counts in zip(batch.column("keys").to_pylist(), batch.column("counts").to_pylist()):
-                keys, counts = unpack_sorted(keys), unpack(counts, np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(keys[counts > hot].view(np.int64)), pa.array(counts[counts > hot])], ["k", "n"])
-
-    sums = pairs.mapInArrow(by_history, "h long, seen double, lower double").groupBy("h").agg(F.sum("seen").alias("seen"), F.sum("lower").alias("lower")).toArrow()
-    seen, lower = np.zeros(len(model.counts)), np.zeros(len(model.counts))
-    seen[sums["h"].to_numpy()], lower[sums["h"].to_numpy()] = sums["seen"].to_numpy(), sums["lower"].to_numpy()
-    model.backoff = np.log10(np.maximum(1 - seen, 1e-12) / np.maximum(1 - lower, 1e-12))
-    found = pairs.mapInArrow(hot_pairs, "k long, n long").orderBy("k").toArrow()  # under HOT rows
-    keys = found["k"].to_numpy()
-    model.hot_pairs, model.hot_counts = keys.view(np.uint64), found["n"].to_numpy()
-    return model, table
-
-
-SUMS = ("n_tokens", "n_known", "base", "score")
-
-
-def _lookup(keys: np.ndarray, table: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """The count of each key, 0 if the sorted table lacks it."""
-    if not len(table):
-        return np.zeros(len(keys), np.int64)
-    at = np.minimum(np.searchsorted(table, keys), len(table) - 1)
-    return np.where(table[at] == keys, counts[at], 0)
-
-
-def score(docs: DataFrame, model: Model, table: DataFrame) -> DataFrame:
-    """Sums per ``id`` of ``docs`` (``id``, ``text`` binary): tokens, known tokens and log10 scores."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-    requests = "bucket int, ids binary, words binary, word_rows binary, pairs binary, pair_rows binary, sums binary"
-
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        m = shared.value
-        rare = len(m.hashes)
-        log_counts = np.log10(m.counts + 1)
-        log_counts[rare] = 0  # their exact counts are looked up
-        turn = 0
-        for group in _grouped_texts(batches):
-            ids = np.array([row[0] for row in group], np.int64)
-            at, hashes, lengths = read_tokens([row[1] for row in group])
-            n = numbers_of(hashes, m)[at]
-            owner = np.repeat(np.arange(len(group), dtype=np.uint32), lengths)
-            other = n == rare
-            words, word_rows = hashes[at[other]], owner[other]
-            sums = np.zeros((len(SUMS), len(group)))
-            sums[0] = lengths
-            sums[1] = lengths - np.bincount(word_rows, minlength=len(group))
-            sums[2] = np.bincount(owner, log_counts[n.astype(np.int64)], len(group))
-            sums[3] = (sums[1] - lengths) * np.log10(m.rare_types + 1)
-            pairs, pair_rows = pairs_of(n), owner
-            times = _lookup(pairs, m.hot_pairs, m.hot_counts)
-            hot = times > 0
-            sums[3] += np.bincount(pair_rows[hot], m.log_pairs(pairs[hot], times[hot]), len(group))
-            pairs, pair_rows = pairs[~hot], pair_rows[~hot]
-            order = np.argsort(pairs, kind="stable")
-            pairs, pair_rows = pairs[order], pair_rows[order]
-            order = np.argsort(words, kind="stable")
-            words, word_rows = words[order], word_rows[order]
-            by_pair, by_word = dict(_split(pairs, m.buckets)), dict(_split(words, m.buckets))
-            turn += 1
-            own = int(mix(ids[:1].view(np.uint64) + np.uint64(turn))[0] % np.uint64(m.buckets))
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in _rows(batches):
+            lengths, found = ngrams(row["texts"].as_py(), order)
+            sizes, parts, counts = row["answers"].values.flatten()
+            answers = sorted(zip(sizes.to_pylist(), parts.to_pylist(), count()))
+            times = [
+                np.concatenate([counts[i].values.to_numpy() for size, _, i in answers if size == k])[places]
+                for k, (_, places) in enumerate(found, 1)
+            ]
+            n = len(lengths)
+            owner, starts = np.repeat(np.arange(n), lengths), np.cumsum(lengths) - lengths
+            held_out = np.array(row["held_out"].as_py(), bool)
+            train = ~held_out[owner]
+            chance = np.maximum(times[0], 1) / (total + 1)
+            backed_off, histories = [], []
+            for k in range(1, order):
+                keys = np.append(found[k - 1][0], begins[k - 1])
+                history = _before(found[k - 1][1], starts, len(keys) - 1)
+                before, now = _before(times[k - 1], starts, train_texts), times[k]
+                seen = now > 0
+                higher = discount[k][np.minimum(now, GOOD_TURING + 1)] * now / (before + 1)
+                # Each of the c occurrences of an n-gram brings 1/c of what the n-gram counts.
+                shares = [np.bincount(history[train], (p / np.maximum(now, 1))[train], len(keys)) for p in (higher, chance)]
+                some = np.flatnonzero(shares[0])
+                histories.append((keys[some], shares[0][some], shares[1][some]))
+                chance = np.where(seen, higher, chance)
+                unseen = ~seen & (before > 0)
+                pairs, repeats = np.unique(owner[unseen] * len(keys) + history[unseen], return_counts=True)
+                backed_off.append((pairs // len(keys), keys[pairs % len(keys)], repeats))
+            first = row["group"].as_py() << 23  # a group has at most GROUP_BYTES texts
+            of_text = {
+                "text": first + np.arange(n),
+                "id": row["ids"].values,
+                "held_out": held_out,
+                "n_tokens": lengths,
+                "n_known": np.bincount(owner, times[0] > 0, n).astype(np.int64),
+                "base": np.bincount(owner, np.log10(times[0] + 1), n),
+                "score": np.bincount(owner, np.log10(chance), n),
+            }
             none = np.zeros(0, np.int64)
-            rows = []
-            for b in sorted({*by_pair, *by_word, own}):
-                p, w = by_pair.get(b, none), by_word.get(b, none)
-                rows.append((b, pack(ids), pack_sorted(words[w]), pack(word_rows[w]), pack_sorted(pairs[p]), pack(pair_rows[p]), sums.tobytes() if b == own else None))
-            kinds = [pa.int32()] + [pa.binary()] * 6
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], [x.split()[0] for x in requests.split(", ")])
-
-    def answer(asked: pa.Table, counted: pa.Table) -> pa.Table:
-        m = shared.value
-        known = {}
-        for kind in (False, True):
-            rows = [r for r in counted.to_pylist() if r["words"] is kind]
-            keys = np.concatenate([np.zeros(0, np.uint64), *(unpack_sorted(r["keys"]) for r in rows)])
-            counts = np.concatenate([np.zeros(0, np.int64), *(unpack(r["counts"], np.int64) for r in rows)])
-            known[kind] = sum_by_key(keys, counts)
-        out = []
-        for i in range(asked.num_rows):
-            row = {c: asked[c][i].as_py() for c in asked.column_names}
-            ids = unpack(row["ids"], np.int64)
-            sums = np.frombuffer(row["sums"]).reshape(len(SUMS), -1).copy() if row["sums"] else np.zeros((len(SUMS), len(ids)))
-            times = _lookup(unpack_sorted(row["words"]), *known[True])
-            at = unpack(row["word_rows"], np.uint32)
-            sums[1] += np.bincount(at, times > 0, len(ids))
-            sums[2] += np.bincount(at, np.log10(times + 1), len(ids))
-            pairs = unpack_sorted(row["pairs"])
-            value = m.log_pairs(pairs, _lookup(pairs, *known[False]))
-            sums[3] += np.bincount(unpack(row["pair_rows"], np.uint32), value, len(ids))
-            some = np.abs(sums).sum(axis=0) > 0
-            out.append(pa.table([ids[some], *sums[:, some]], ["id", *SUMS]))
-        return pa.concat_tables(out) if out else pa.table([pa.array([], pa.int64())] + [pa.array([], pa.float64())] * 4, ["id", *SUMS])
-
-    asked = docs.mapInArrow(ask, requests).groupBy("bucket")
-    parts = asked.cogroup(table.groupBy("bucket")).applyInArrow(answer, "id long, " + ", ".join(f"{c} double" for c in SUMS))
-    return parts.groupBy("id").agg(*[F.sum(c).alias(c) for c in SUMS])
+            text, key, repeats = (np.concatenate([none.view(t), *c]) for t, c in zip((np.int64, np.uint64, np.int64), zip(*backed_off) if backed_off else [()] * 3))
+            history, seen, lower = (np.concatenate([none.view(t), *c]) for t, c in zip((np.uint64, float, float), zip(*histories) if histories else [()] * 3))
+            yield pa.RecordBatch.from_arrays(
+                [
+                    _structs("texts", of_text),
+                    _structs("backed_off", {"text": first + text, "history": key.view(np.int64), "times": repeats}),
+                    _structs("histories", {"history": history.view(np.int64), "seen": seen, "lower": lower}),
+                ],
+                ["texts", "backed_off", "histories"],
+            )
+
+    answers = counted.groupBy(F.col("group").alias("of")).agg(F.collect_list(F.struct("size", "part", "counts")).alias("answers"))
+    return texts.join(answers, F.col("group") == F.col("of")).drop("of").mapInArrow(run, SCORED)
 
 
 def language_model_scores(
-    docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: str = "text", folder: str | None = None
+    docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: str = "text", order: int = ORDER, folder: str | None = None
 ) -> DataFrame:
-    """Learns from the texts that are not ``held_out`` and scores all.
-
-    One row per distinct id: ``id_col`` (an integer), ``held_out``, ``n_tokens``,
-    ``n_known`` (tokens seen in training), ``train_tokens``, ``base_score`` (add-one single
-    words) and ``score``, both as log10 of the text's probability.  Null and empty texts
-    are the end token alone.  Rows that repeat an id are scored as one sequence of
-    texts, their sums added.  Without training texts every token is unknown.  The tables
-    are written to ``folder``, by default a new one under the checkpoint folder.
+    """Learns n-grams of up to ``order`` words from the texts that are not ``held_out`` and scores all.
+
+    One row per input row: ``id_col`` (an integer), ``held_out``, ``n_tokens``, ``n_known``
+    (tokens seen in training), ``train_tokens``, ``base_score`` (add-one single words) and
+    ``score``, both as log10 of the text's probability.  Null and empty texts are the end
+    token alone.  Rows with a null or repeated id are scored one by one; where ``held_out`` is
+    null, the text is learnt from.  Without training texts every token is unknown.  The model's
+    tables are written to ``folder``, by default a new one under the checkpoint folder.
     """
-    folder = folder or run_folder(docs.sparkSession, "language-model")
+    spark = docs.sparkSession
+    folder = folder or run_folder(spark, "language-model")
+
+    def stored(df: DataFrame, name: str) -> DataFrame:
+        df.write.option("compression", "zstd").parquet(f"{folder}/{name}")
+        return spark.read.schema(df.schema).parquet(f"{folder}/{name}")
+
     text = F.encode(F.col(text_col), "UTF-8").alias("text")
-    model, table = fit(docs.where(~held_out).select(text), folder)
-    sums = score(docs.select(F.col(id_col).cast("long").alias("id"), text), model, table)
-    base = F.col("base") - F.col("n_tokens") * F.log10(F.lit(float(model.total + model.types + 1)))
-    return sums.withColumnRenamed("id", id_col).select(
-        F.col(id_col),
-        held_out.alias("held_out"),
-        F.col("n_tokens").cast("long").alias("n_tokens"),
-        F.col("n_known").cast("long").alias("n_known"),
-        F.lit(model.total).cast("long").alias("train_tokens"),
-        base.alias("base_score"),
-        "score",
+    source = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(held_out, F.lit(False)).alias("held_out"), text)
+    size = docs.select(F.sum(F.octet_length(text_col))).first()[0] or 0
+    texts = stored(group_texts(source), "texts")
+    train_texts = texts.select(F.sum(F.size(F.filter("held_out", lambda x: ~x)))).first()[0] or 0
+    counted = stored(count_ngrams(name_ngrams(texts, order, size // RANGE_BYTES + 1)), "counts")
+    sums = np.zeros((order, GOOD_TURING + 3), np.int64)
+    by_count = counted.where("sums is not null").select("size", F.posexplode("sums").alias("r", "n"))
+    for k, r, n in by_count.groupBy("size", "r").agg(F.sum("n")).collect():  # a few numbers per size
+        sums[k - 1, r] = n
+    scored = stored(score_groups(texts, counted, order, sums, train_texts), "scores")
+
+    mass = scored.select(F.inline("histories")).groupBy("history").agg(F.sum("seen").alias("seen"), F.sum("lower").alias("lower"))
+    left = [F.greatest(1 - F.col(c), F.lit(1e-12)) for c in ("seen", "lower")]
+    backoff = stored(mass.select("history", F.log10(left[0] / left[1]).alias("weight")), "backoff")
+    weights = (
+        scored.select(F.inline("backed_off"))
+        .join(backoff, "history")
+        .groupBy(F.col("text").alias("of"))
+        .agg(F.sum(F.col("times") * F.col("weight")).alias("weights"))
+    )
+    total, types = int(sums[0, 0]), int(sums[0, 1:].sum())
+    return scored.select(F.inline("texts")).join(weights, F.col("text") == F.col("of"), "left").select(
+        F.col("id").alias(id_col),
+        "held_out",
+        "n_tokens",
+        "n_known",
+        F.lit(total).cast("long").alias("train_tokens"),
+        (F.col("base") - F.col("n_tokens") * F.log10(F.lit(float(total + types + 1)))).alias("base_score"),
+        (F.col("score") + F.coalesce("weights", F.lit(0.0))).alias("score"),
     )

@@ -4,14 +4,15 @@ import hashlib
 import math
 import re
 from collections import Counter
+from functools import cache
 from zlib import crc32
 
 import pytest
 from pyspark.sql import functions as F
 
+from rowvet.llm import katz
 from rowvet.llm.components import components
 from rowvet.llm.exact_dedup import exact_duplicates
-from rowvet.llm.katz import language_model_scores
 from rowvet.llm.mixing import mix_sources
 from rowvet.llm.near_dedup import near_duplicates
 from rowvet.llm.quality_rules import quality_rules
@@ -115,18 +116,69 @@ def test_mix_follows_targets(make_docs):
     assert all(r["taken"] in (0, r["size"], 2 * r["size"]) for r in rows)
 
 
-def test_language_model(make_docs, odd_texts):
-    texts = [*odd_texts, *(f"the cat number {i % 5} sat on the mat" for i in range(40))]
-    got = by_id(language_model_scores(make_docs(texts), held_out(7, 2)))
+def plain_katz(train, texts, order):
+    """log10 probabilities of token lists by direct recursion over dictionaries."""
+    counts = Counter()
+    followers = {}
+    for words in train:
+        row = ["<"] * (order - 1) + words
+        for i in range(order - 1, len(row)):
+            for k in range(order):
+                history = tuple(row[i - k : i])
+                counts[history, row[i]] += 1
+                followers.setdefault(history, set()).add(row[i])
+    seen = {h: sum(counts[h, w] for w in ws) for h, ws in followers.items()}
+    discount = {}
+    for k in range(1, order):
+        n = Counter(c for (h, _), c in counts.items() if len(h) == k)
+        for r in range(1, 6):
+            beyond = 6 * n[6] / n[1] if n[1] else math.nan
+            d = ((r + 1) * n[r + 1] / (r * n[r]) - beyond) / (1 - beyond) if n[r] and beyond != 1 else math.nan
+            discount[k, r] = d if 0 < d < 1 else (r - 0.5) / r
+
+    def chance(history, word):
+        if not history:
+            return max(counts[(), word], 1) / (seen.get((), 0) + 1)
+        c = counts[history, word]
+        if c:
+            return discount.get((len(history), c), 1) * c / (seen[history] + 1)
+        if history not in seen:
+            return chance(history[1:], word)
+        return backoff(history) * chance(history[1:], word)
+
+    @cache
+    def backoff(history):
+        higher = sum(chance(history, w) for w in followers[history])
+        return (1 - higher) / (1 - sum(chance(history[1:], w) for w in followers[history]))
+
+    def score(words):
+        row = ["<"] * (order - 1) + words
+        return sum(math.log10(chance(tuple(row[i - order + 1 : i]), row[i])) for i in range(order - 1, len(row)))
+
+    return [score(words) for words in texts]
+
+
+@pytest.mark.parametrize("order", [1, 2, 3, 4])
+def test_language_model(make_docs, odd_texts, monkeypatch, order):
+    # Small groups and ranges, so that texts and counts are spread over many.
+    monkeypatch.setattr(katz, "RANGE_BYTES", 20_000)
+    texts = [*odd_texts, *(f"the cat number {i % 5} sat on the {'mat' if i % 3 else 'old mat'} {i * i % 11}" for i in range(60))]
+    got = by_id(katz.language_model_scores(make_docs(texts), held_out(7, 2), order=order))
     words = [[*(t or "").encode().lower().split(), b""] for t in texts]
-    train = Counter(w for i, ws in enumerate(words) if crc32(str(i).encode()) % 7 != 2 for w in ws)
+    learnt = [ws for i, ws in enumerate(words) if crc32(str(i).encode()) % 7 != 2]
+    train = Counter(w for ws in learnt for w in ws)
     n, v = sum(train.values()), len(train)
-    for i, ws in enumerate(words):
+    assert len(got) == len(texts)
+    for i, (ws, score) in enumerate(zip(words, plain_katz(learnt, words, order))):
         assert (got[i]["n_tokens"], got[i]["n_known"], got[i]["train_tokens"]) == (len(ws), sum(w in train for w in ws), n)
         assert got[i]["base_score"] == pytest.approx(sum(math.log10((train[w] + 1) / (n + v + 1)) for w in ws))
-        assert got[i]["score"] < 0
-    cats = [i for i in range(len(odd_texts), len(texts)) if got[i]["held_out"]]
-    assert all(got[i]["score"] > got[i]["base_score"] for i in cats)
+        assert got[i]["score"] == pytest.approx(score)
+
+
+def test_language_model_scores_rows_without_an_id_of_their_own(make_docs):
+    docs = make_docs(["a b", "a b", "c"]).withColumn("doc_id", F.when(F.col("text") == "c", 7).cast("long"))
+    rows = katz.language_model_scores(docs, held_out(7, 2)).collect()
+    assert sorted((r["doc_id"] or 0, r["n_tokens"]) for r in rows) == [(0, 3), (0, 3), (7, 2)]
 
 
 def test_repeated_passages(make_docs, odd_texts):
@@ -179,4 +231,4 @@ def test_models_of_empty_tables(spark, make_docs):
     none = make_docs(["x"]).where("false")
     labels = spark.createDataFrame([], "doc_id long, toxic int")
     assert toxicity_scores(none, labels, held_out(3, 1)).collect() == []
-    assert language_model_scores(none, held_out(7, 2)).collect() == []
+    assert katz.language_model_scores(none, held_out(7, 2)).collect() == []
