@@ -45,7 +45,7 @@ END = b""
 BEGIN = b" "  # no word holds a space
 
 TEXTS = "group long, ids array<bigint>, held_out array<boolean>, texts array<binary>"
-NAMED = "group long, size int, part int, keys array<bigint>, counts array<int>"
+NAMED = "group long, size int, part int, keys binary, counts array<int>"
 #: ``sums``: occurrences of all n-grams, then how many n-grams occur once, twice and so on.
 COUNTED = "group long, size int, part int, counts array<bigint>, sums array<bigint>"
 SCORED = (
@@ -99,6 +99,16 @@ def ngrams(texts: list[bytes | None], order: int) -> tuple[np.ndarray, list[tupl
     return lengths, found
 
 
+def pack_sorted(keys: np.ndarray) -> bytes:
+    """Sorted hashes as differences, highest bytes first: those are zero, and compress to nothing."""
+    return np.diff(keys, prepend=np.uint64(0)).astype(">u8").view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def unpack_sorted(data: bytes) -> np.ndarray:
+    steps = np.frombuffer(data, np.uint8).reshape(8, -1).T
+    return np.cumsum(np.ascontiguousarray(steps).view(">u8").ravel(), dtype=np.uint64)
+
+
 def _structs(kind: str, columns: dict[str, np.ndarray]) -> pa.Array:
     """One list holding a struct for each row of the columns."""
     rows = pa.StructArray.from_arrays([pa.array(c) for c in columns.values()], list(columns))
@@ -152,7 +162,7 @@ def name_ngrams(texts: DataFrame, order: int, parts: int) -> DataFrame:
                 offsets = pa.array(np.append(ends[some], ends[-1]))
                 columns = [
                     pa.array(np.full(len(some), row["group"].as_py())), pa.array(np.full(len(some), size, np.int32)), pa.array(some),
-                    pa.ListArray.from_arrays(offsets, pa.array(keys.view(np.int64))), pa.ListArray.from_arrays(offsets, pa.array(times)),
+                    pa.array([pack_sorted(keys[ends[i] : ends[i + 1]]) for i in some], pa.binary()), pa.ListArray.from_arrays(offsets, pa.array(times)),
                 ]
                 yield pa.RecordBatch.from_arrays(columns, ["group", "size", "part", "keys", "counts"])
 
@@ -163,13 +173,12 @@ def count_ngrams(named: DataFrame) -> DataFrame:
     """Answers each row of ``name_ngrams`` with the counts over all training texts."""
 
     def run(table: pa.Table) -> pa.Table:
-        keys = table["keys"].combine_chunks()
-        lengths = keys.value_lengths().to_numpy(zero_copy_only=False)
-        distinct, places = np.unique(keys.flatten().to_numpy(), return_inverse=True)
+        keys = [unpack_sorted(k.as_py()) for k in table["keys"]]
+        distinct, places = np.unique(np.concatenate(keys), return_inverse=True)
         counts = np.bincount(places, table["counts"].combine_chunks().flatten().to_numpy(), len(distinct)).astype(np.int64)
         sums = np.bincount(np.minimum(counts, GOOD_TURING + 2), minlength=GOOD_TURING + 3)
         sums[0] = counts.sum()
-        answers = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)), pa.array(counts[places]))
+        answers = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, keys)]).astype(np.int32)), pa.array(counts[places]))
         once = pa.array([sums.tolist()] + [None] * (len(table) - 1), pa.list_(pa.int64()))
         return pa.table([table["group"], table["size"], table["part"], answers, once], ["group", "size", "part", "counts", "sums"])
 
