@@ -5,7 +5,8 @@ documents holding a line are counted.  Lines above the limit are site text; a do
 of which little is left without them is depleted and rejected.
 
 Copies must not make a good text look like site text, so a line counts once for each
-distinct set of lines it stands in: documents made of the same lines count as one.
+distinct set of lines it stands in: documents made of the same lines count as one, for the
+line as for the host.
 """
 
 from __future__ import annotations
@@ -73,8 +74,8 @@ def text_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
 
 def site_lines(rows: DataFrame, line_share: float, min_documents: int) -> DataFrame:
     """``_line`` keys found in more than ``line_share`` of a host's documents, copies counting once."""
-    totals = rows.groupBy("_host").agg(F.count("*").alias("_docs"))
     lines = F.array_sort(F.array_distinct(F.transform("_lines", lambda x: x["h"])))
+    totals = rows.groupBy("_host").agg(F.count_distinct(F.xxhash64(lines)).alias("_docs"))
     documents = rows.select("_host", F.explode(lines).alias("_line"), F.xxhash64(lines).alias("_document")).distinct()
     counts = documents.groupBy("_host", "_line").agg(F.count("*").alias("_n"))
     counts = counts.where(F.col("_n") >= min_documents).withColumnRenamed("_host", "_h")
@@ -98,7 +99,7 @@ def quality_rules(
 
     ``base_failed``: fewer than 10 words, or over 20% of the words in repeated windows.
     ``site_chars``: characters in the words of lines found in more than ``line_share`` of the host's
-    documents (and in ``min_documents`` at least).  ``kept`` is false for documents that
+    distinct documents (and in ``min_documents`` at least).  ``kept`` is false for documents that
     fail the base rules or keep less than ``min_left`` of these characters without site lines.
     Null texts count as empty and fail.  Null is a host of its own.  Rows repeating an id
     are judged one by one.  An empty table gives an empty result.

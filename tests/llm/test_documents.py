@@ -76,6 +76,14 @@ def test_documents_with_several_site_lines_are_counted_apart(make_docs):
     assert not any(r["kept"] for r in got.values())
 
 
+def test_copies_of_another_text_change_no_verdict(make_docs):
+    notice = " ".join(f"notice{k}" for k in range(12))
+    texts = [f"{notice}\nown{i}" for i in range(11)]
+    copied = " ".join(f"copied{k}" for k in range(12))
+    got = by_id(quality_rules(make_docs(texts + [copied] * 3000)))
+    assert [got[i]["kept"] for i in range(12)] == [False] * 11 + [True]
+
+
 def test_near_duplicates(make_docs, odd_texts):
     base = [f"w{i}" for i in range(200)]
     edits = [" ".join([*base[:k], "new", *base[k + 1 :]]) for k in range(0, 200, 9)]
