@@ -17,7 +17,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _MARKER_KEY = "~rowvet.end-of-payload~"
-_STRICT_OPTIONS = {"allowSingleQuotes": "false", "mode": "PERMISSIVE"}
+#: Numbers may have any number of digits; the reader's own limit is 1,000.
+ANY_NUMBER = {"maxNumLen": str((1 << 31) - 1)}
+_STRICT_OPTIONS = {"allowSingleQuotes": "false", "mode": "PERMISSIVE"} | ANY_NUMBER
 
 
 def strict_parse(raw: Column) -> Column:

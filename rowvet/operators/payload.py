@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rowvet.functions.json import bare_nan, schema_message, with_strict_keys
+from rowvet.functions.json import ANY_NUMBER, bare_nan, schema_message, with_strict_keys
 from rowvet.functions.text import decode_utf8
 from rowvet.schemas import LINEAGE, TRANSACTION_FIELDS, TRANSACTION_SCHEMA
 
@@ -53,7 +53,7 @@ def parse_payload(
     empty payloads give all fields null.  One bad field never nulls another.
     """
     parsed = "__rowvet_payload"
-    with_struct = df.withColumn(parsed, F.from_json(F.col(raw), schema))
+    with_struct = df.withColumn(parsed, F.from_json(F.col(raw), schema, ANY_NUMBER))
     return with_struct.select(
         *[c for c in df.columns if c not in schema.fieldNames()],
         *[F.col(f"{parsed}.{f.name}").alias(f.name) for f in schema.fields],

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import types as T
 
 from rowvet.operators.configs import validate_configs
-from rowvet.operators.payload import check_schema, to_json_payload
+from rowvet.operators.payload import check_schema, parse_payload, to_json_payload
 from rowvet.schemas import TRANSACTION_SCHEMA
 from rowvet.sources import layers as L
 from tests.helpers import envelopes, record
@@ -20,6 +20,14 @@ def test_only_usual_infinities_are_numbers(spark):
     assert [r.schema_error for r in rows] == [None] * 3 + ["Malformed JSON"] * 4 + [None] * 2
 
 
+def test_numbers_of_any_length_are_read(spark):
+    long = "1" + "0" * 1_100
+    payloads = [record().replace("250.5", f"0.{long}"), record(location="L1").replace('"L1"', long)]
+    rows = parse_payload(check_schema(envelopes(spark, payloads))).orderBy("offset").collect()
+    assert [(r.schema_error, r.amount) for r in rows] == [(None, 0.1), (None, 250.5)]
+    assert rows[1].location == long
+
+
 def test_nan_is_written_bare(spark):
     row = ("T1", "C", float("nan"), 'a "amount":"NaN"', "x", "y", "z")
     text = to_json_payload(spark.createDataFrame([row], TRANSACTION_SCHEMA)).first()["payload"]
