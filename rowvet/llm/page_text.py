@@ -4,7 +4,9 @@ Every page is parsed once into text blocks.  The element subtrees that neither l
 article nor hold it are hashed, and Spark counts on how many different pages of a host each
 occurs.  Subtrees recurring across many pages are template text and are deleted, as are
 elements whose tag, role or class names them as navigation, notice, advert, form, comment or
-the like.  Copies of a page count as one, so that an article found at many addresses is kept.
+the like.  Inside an article a name such as ``article-header`` or ``social science`` proves nothing:
+there only a class or id that is one such word drops an element, and the counts decide on elements
+that merely contain one.  Copies of a page count as one, so that an article found at many addresses is kept.
 """
 
 from __future__ import annotations
@@ -56,7 +58,8 @@ class PageParser(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.blocks: list[tuple[str, bool, list[int]]] = []
-        self.open: list[tuple[str, bool, bool, int]] = []  # tag, dropped, in an article, blocks before it
+        #: Tag, dropped, in an article, blocks before it, whether its name is in doubt.
+        self.open: list[tuple[str, bool, bool, int, bool]] = []
         self.text: list[str] = []
 
     def flush(self) -> None:
@@ -66,11 +69,11 @@ class PageParser(HTMLParser):
             self.blocks.append((text, bool(self.open and self.open[-1][2]), []))
 
     def close_top(self) -> None:
-        tag, _, article, first = self.open[-1]
+        tag, _, article, first, doubtful = self.open[-1]
         if tag not in INLINE:
             self.flush()
             inside = self.blocks[first:]
-            if inside and tag not in WHOLE and not article and not any(b[1] for b in inside):
+            if inside and (doubtful or tag not in WHOLE and not article and not any(b[1] for b in inside)):
                 h = xxhash.xxh64_intdigest("\n".join([tag, *(b[0] for b in inside)])) - (1 << 63)
                 for block in inside:
                     block[2].append(h)
@@ -95,17 +98,21 @@ class PageParser(HTMLParser):
             if tag in ENDS:
                 self.end_open(*ENDS[tag])
             self.flush()
-        _, dropped, article, _ = self.open[-1] if self.open else ("", False, False, 0)
+        _, dropped, article, _, _ = self.open[-1] if self.open else ("", False, False, 0, False)
+        doubtful = False
         if not dropped:
             given = dict(attrs)
-            names = re.split(r"[\s_-]+", f"{given.get('class') or ''} {given.get('id') or ''}".lower())
+            given_names = [(given.get(a) or "").lower().strip() for a in ("class", "id")]
+            named = not NAMES.isdisjoint(re.split(r"[\s_-]+", " ".join(given_names)))
+            if article and named and NAMES.isdisjoint(given_names):
+                named, doubtful = False, True
             dropped = (
                 tag in ASIDE
                 and not (tag == "header" and article)
                 or tag not in ARTICLE | WHOLE
-                and (not NAMES.isdisjoint(names) or given.get("role") in ROLES or "hidden" in given)
+                and (named or given.get("role") in ROLES or "hidden" in given)
             )
-        self.open.append((tag, dropped, article or tag in ARTICLE and not dropped, len(self.blocks)))
+        self.open.append((tag, dropped, article or tag in ARTICLE and not dropped, len(self.blocks), doubtful))
 
     def handle_endtag(self, tag: str) -> None:
         if any(element[0] == tag for element in self.open):

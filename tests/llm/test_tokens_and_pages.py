@@ -71,3 +71,14 @@ def test_copies_of_a_page_keep_their_text(spark):
     rows += [(20 + i, "https://c.example/p", f"<body><div>Welcome</div><p>Story {max(i, 9)}</p></body>") for i in range(20)]
     got = {r["page_id"]: r["text"] for r in main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert [got[i] for i in range(40)] == ["Long story"] * 10 + ["Short story"] * 10 + [f"Story {max(i, 9)}" for i in range(20)]
+
+
+def test_names_inside_an_article_are_settled_by_the_host(spark):
+    # Made-up pages of one host: a sign-up box with an ambiguous name stands on all of them.
+    page = (
+        "<body><article><div class='article-header'><h1>Title {0}</h1></div><p class='social science'>Text {0}</p>"
+        "<div class='newsletter-box'>Sign up</div><div class='share'>Share {0}</div></article></body>"
+    )
+    rows = [(i, "http://a.example/x", page.format(i)) for i in range(8)]
+    got = main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r["page_id"]: r["text"] for r in got} == {i: f"Title {i}\n\nText {i}" for i in range(8)}
