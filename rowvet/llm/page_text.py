@@ -158,12 +158,11 @@ def main_text(
     )
     has_article = F.exists("_blocks", lambda b: b["article"])
     kept = F.when(has_article, F.filter("_blocks", lambda b: b["article"])).otherwise(F.col("_blocks"))
+    hashes = F.array_distinct(F.flatten(F.transform("_blocks", lambda b: b["subtrees"])))
     page = F.xxhash64(F.transform("_blocks", lambda b: b["text"])).alias("_page")
-    parsed = parsed.select(F.monotonically_increasing_id().alias("_row"), "_id", "_url", "_host", page, "_blocks", kept.alias("_kept")).checkpoint()
+    parsed = parsed.select(F.monotonically_increasing_id().alias("_row"), "_id", "_url", "_host", page, hashes.alias("_subtrees"), kept.alias("_kept")).checkpoint()
 
-    subtrees = parsed.select(
-        "_row", "_host", "_page", F.explode(F.array_distinct(F.flatten(F.transform("_blocks", lambda b: b["subtrees"])))).alias("_subtree")
-    )
+    subtrees = parsed.select("_row", "_host", "_page", F.explode("_subtrees").alias("_subtree"))
     pages_of = parsed.groupBy(F.col("_host").alias("_h")).agg(F.count_distinct("_page").alias("_pages"))
     template = subtrees.groupBy("_host", "_subtree").agg(F.count_distinct("_page").alias("_n")).where(F.col("_n") >= min_pages)
     template = template.join(pages_of, F.col("_host") == F.col("_h")).where(F.col("_n") > share * F.col("_pages"))
@@ -172,7 +171,7 @@ def main_text(
         .groupBy(F.col("_row").alias("_of"))
         .agg(F.collect_set("_subtree").alias("_removed"))  # at most the elements of one page
     )
-    rows = parsed.drop("_blocks", "_page").join(removed, F.col("_row") == F.col("_of"), "left")
+    rows = parsed.drop("_subtrees", "_page").join(removed, F.col("_row") == F.col("_of"), "left")
     left = F.filter("_kept", lambda b: ~F.coalesce(F.arrays_overlap(b["subtrees"], F.col("_removed")), F.lit(False)))
     text = F.array_join(F.transform(left, lambda b: b["text"]), "\n\n")
     return rows.select(F.col("_id").alias(id_col), F.col("_url").alias(url_col), text.alias("text")).withColumn(
