@@ -240,3 +240,28 @@ def test_models_of_empty_tables(spark, make_docs):
     labels = spark.createDataFrame([], "doc_id long, toxic int")
     assert toxicity_scores(none, labels, held_out(3, 1)).collect() == []
     assert katz.language_model_scores(none, held_out(7, 2)).collect() == []
+
+
+def test_passages_of_51_words_are_found_wherever_they_stand(make_docs):
+    def text(name, n):
+        return " ".join(hashlib.md5(f"{name} {i}".encode()).hexdigest()[: 3 + i % 5] for i in range(n))
+
+    passages = [text(f"passage {i}", 51) for i in range(150)]
+    texts = [f"{text(f'{side} {i}', i % 40 + 5)} {p} {text(f'{side} end {i}', 30)}" for side in "ab" for i, p in enumerate(passages)]
+    texts += [text(f"alone {i}", 200) for i in range(50)]
+    rows = repeated_passages(make_docs(texts)).collect()
+    assert {r["doc_id"] for r in rows} == set(range(300))
+    for r in rows:
+        i = r["doc_id"] % 150
+        assert r["first_id"] == i and r["kept"] == (r["doc_id"] == i)
+        assert texts[r["doc_id"]].encode()[r["start"] : r["end"]].decode() in passages[i] + " "
+
+
+def test_rows_without_an_id_are_one_document(make_docs):
+    passage = " ".join(hashlib.md5(str(i).encode()).hexdigest()[:6] for i in range(80))
+    docs = make_docs([passage, passage, passage]).withColumn("doc_id", F.expr("nullif(doc_id, 0)"))
+    rows = repeated_passages(docs).collect()
+    assert {(r["doc_id"], r["first_id"], r["kept"]) for r in rows} == {(None, None, True), (1, None, False), (2, None, False)}
+    unnamed = docs.withColumn("doc_id", F.lit(None).cast("long"))
+    assert repeated_passages(unnamed).count() == 0
+    assert repeated_passages(docs.limit(0)).count() == 0
