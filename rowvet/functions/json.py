@@ -22,10 +22,13 @@ ANY_NUMBER = {"maxNumLen": str((1 << 31) - 1)}
 _STRICT_OPTIONS = {"allowSingleQuotes": "false", "mode": "PERMISSIVE"} | ANY_NUMBER
 
 
-def strict_parse(raw: Column) -> Column:
-    """The payload parsed strictly inside the marker array (see the module docstring)."""
+def strict_parse(raw: Column, values: str = "string") -> Column:
+    """The payload parsed strictly inside the marker array (see the module docstring).
+
+    ``values`` is the type of the fields: their text, or ``variant`` to keep the JSON types.
+    """
     wrapped = F.concat(F.lit("["), raw, F.lit(',{"' + _MARKER_KEY + '":0}]'))
-    parsed = F.from_json(wrapped, "array<map<string,string>>", _STRICT_OPTIONS)
+    parsed = F.from_json(wrapped, f"array<map<string,{values}>>", _STRICT_OPTIONS)
     suspect = raw.contains("INF") | raw.contains("+Infinity")
     outside_strings = F.regexp_replace(raw, r'"[^"\\]*+(?:\\.[^"\\]*+)*+"', '""')
     return F.when(~(suspect & outside_strings.rlike(r"INF|\+Infinity")), parsed)
@@ -42,7 +45,7 @@ def keys_of_parsed(parsed: Column) -> Column:
     well_formed = (
         (F.size(parsed) == 2)
         & parsed.getItem(0).isNotNull()
-        & F.coalesce(parsed.getItem(1).getItem(_MARKER_KEY) == F.lit("0"), F.lit(False))
+        & F.coalesce(parsed.getItem(1).getItem(_MARKER_KEY).cast("string") == F.lit("0"), F.lit(False))
     )
     return F.when(well_formed, F.array_distinct(F.map_keys(parsed.getItem(0))))
 

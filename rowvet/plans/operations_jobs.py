@@ -5,10 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowvet.operators.conflicts import key_conflicts
+from rowvet.operators.customers import CUSTOMER_FEATURES, customer_features
 from rowvet.operators.configs import validate_configs
+from rowvet.operators.field_history import field_history
+from rowvet.operators.iforest import IsolationForest, IsolationForestModel
 from rowvet.operators.impact import status_changes
 from rowvet.operators.offsets import offset_gaps
-from rowvet.operators.payload import collapse_copies, decode_envelope
+from rowvet.operators.payload import collapse_copies, decode_envelope, parse_payload
 from rowvet.operators.reports import problem_shares
 from rowvet.operators.rules import label
 from rowvet.operators.trusted import ARRIVAL, quarantined_records, trusted_records
@@ -19,6 +23,12 @@ from rowvet.session import run_folder
 from rowvet.sources.tables import table
 
 
+def all_envelopes(spark: SparkSession, folder: str) -> DataFrame:
+    """The landed history and the topic's messages as envelopes."""
+    landed = table(spark, folder, "bronze_landing").select(*ENVELOPE)
+    return landed.union(decode_envelope(table(spark, folder, "txn_messages")).select(*ENVELOPE))
+
+
 def publish_trusted_transactions(spark: SparkSession, folder: str) -> DataFrame:
     """Write one trusted row per transaction of both deployments, and the rest to quarantine.
 
@@ -26,10 +36,7 @@ def publish_trusted_transactions(spark: SparkSession, folder: str) -> DataFrame:
     ``quarantine``; the trusted one is returned.
     """
     out = run_folder(spark, "trusted-transactions")
-    envelopes = table(spark, folder, "bronze_landing").select(*ENVELOPE).union(
-        decode_envelope(table(spark, folder, "txn_messages")).select(*ENVELOPE)
-    )
-    checked = label(check_records(envelopes)).select(*TRANSACTION_FIELDS, *ARRIVAL, "quality_status", "quality_reason")
+    checked = label(check_records(all_envelopes(spark, folder))).select(*TRANSACTION_FIELDS, *ARRIVAL, "quality_status", "quality_reason")
     collapse_copies(checked).write.parquet(f"{out}/records")
     records = spark.read.parquet(f"{out}/records")
     trusted_records(records, "transaction_id", [*TRANSACTION_FIELDS, *LINEAGE, "timestamp"]).write.parquet(f"{out}/trusted")
@@ -58,6 +65,28 @@ def quality_by_customer(spark: SparkSession, folder: str) -> DataFrame:
     return problem_shares(labelled_landing(spark, folder), "batch_id", "customer_id")
 
 
+def transaction_id_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Transaction IDs that stand for different payments, with the fields that differ."""
+    parsed = parse_payload(all_envelopes(spark, folder)).select(*LINEAGE, "timestamp", *TRANSACTION_FIELDS)
+    return key_conflicts(collapse_copies(parsed), TRANSACTION_FIELDS[0], TRANSACTION_FIELDS[1:])
+
+
+def payload_field_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every field and JSON type that payloads carried, with first and last sight."""
+    return field_history(all_envelopes(spark, folder))
+
+
+def unusual_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers whose payments are unusual as a whole, by a saved forest over four features."""
+    out = run_folder(spark, "unusual-customers")
+    customer_features(labelled_landing(spark, folder)).write.parquet(f"{out}/features")
+    customers = spark.read.parquet(f"{out}/features")
+    forest = IsolationForest(features=CUSTOMER_FEATURES, identity=["customer_id"], n_trees=100, contamination=0.05, seed=42)
+    forest.fit(customers).save(spark, f"{out}/model")
+    saved = IsolationForestModel.load(spark, f"{out}/model")
+    return saved.transform(customers, flag_col="unusual")
+
+
 # Reference SQL (DuckDB) for offset_gap_report.
 OFFSET_GAPS_SQL = """
 WITH held AS (
