@@ -6,18 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowvet.operators.conflicts import key_conflicts
+from rowvet.operators.corrections import parse_corrected
 from rowvet.operators.customers import CUSTOMER_FEATURES, customer_features
 from rowvet.operators.configs import validate_configs
+from rowvet.operators.duplicates import flag_duplicates
 from rowvet.operators.field_history import field_history
 from rowvet.operators.iforest import IsolationForest, IsolationForestModel
 from rowvet.operators.impact import status_changes
 from rowvet.operators.offsets import offset_gaps
 from rowvet.operators.payload import collapse_copies, decode_envelope, parse_payload
 from rowvet.operators.reports import problem_shares
-from rowvet.operators.rules import label
+from rowvet.operators.rules import apply_rule_set, label
 from rowvet.operators.trusted import ARRIVAL, quarantined_records, trusted_records
 from rowvet.plans.checks import labelled_landing
-from rowvet.plans.labelling import check_records
+from rowvet.plans.labelling import check_records, label_records, to_silver
 from rowvet.schemas import ENVELOPE, LINEAGE, TRANSACTION_FIELDS
 from rowvet.session import run_folder
 from rowvet.sources.tables import table
@@ -87,6 +89,23 @@ def unusual_customers(spark: SparkSession, folder: str) -> DataFrame:
     return saved.transform(customers, flag_col="unusual")
 
 
+def label_corrected(bronze: DataFrame) -> DataFrame:
+    """Silver rows of corrected records, with their status before and whether a field changed."""
+    checked = apply_rule_set(parse_corrected(bronze)).drop("raw_json")
+    new = to_silver(label(flag_duplicates(collapse_copies(checked))))
+    before = F.struct(*TRANSACTION_FIELDS)
+    old = label_records(bronze).select(*LINEAGE, F.col("quality_status").alias("old_status"), before.alias("_before"))
+    joined = new.join(old, list(LINEAGE))
+    return joined.select(*new.columns, "old_status", (~F.col("_before").eqNullSafe(before)).alias("corrected"))
+
+
+def correct_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the landed records with corrected payloads as a layer of their own, and return it."""
+    out = run_folder(spark, "corrected-records")
+    label_corrected(table(spark, folder, "bronze_landing")).write.parquet(f"{out}/silver")
+    return spark.read.parquet(f"{out}/silver")
+
+
 # Reference SQL (DuckDB) for offset_gap_report.
 OFFSET_GAPS_SQL = """
 WITH held AS (
