@@ -41,6 +41,9 @@ ORDER = 2
 GOOD_TURING = 5
 GROUP_BYTES = 5_000_000
 RANGE_BYTES = 12_000_000
+#: Parquet readers hold a row group at a time, and by default writers look at its size only every
+#: 100 rows.  A row with a group of texts has megabytes, so these tables get few rows in each.
+GROUPS_READ_AT_ONCE = 4
 END = b""
 BEGIN = b" "  # no word holds a space
 
@@ -169,7 +172,7 @@ def name_ngrams(texts: DataFrame, order: int, parts: int) -> DataFrame:
     return texts.mapInArrow(run, NAMED)
 
 
-def count_ngrams(named: DataFrame) -> DataFrame:
+def count_ngrams(named: DataFrame, tasks: int) -> DataFrame:
     """Answers each row of ``name_ngrams`` with the counts over all training texts."""
 
     def run(table: pa.Table) -> pa.Table:
@@ -182,7 +185,7 @@ def count_ngrams(named: DataFrame) -> DataFrame:
         once = pa.array([sums.tolist()] + [None] * (len(table) - 1), pa.list_(pa.int64()))
         return pa.table([table["group"], table["size"], table["part"], answers, once], ["group", "size", "part", "counts", "sums"])
 
-    return named.groupBy("size", "part").applyInArrow(run, COUNTED)
+    return named.repartition(tasks, "size", "part").groupBy("size", "part").applyInArrow(run, COUNTED)
 
 
 def discounts(types: np.ndarray) -> np.ndarray:
@@ -199,9 +202,13 @@ def discounts(types: np.ndarray) -> np.ndarray:
     return np.concatenate([[0.0], np.where(good, found, (r - 0.5) / r), [1.0]])
 
 
-def score_groups(texts: DataFrame, counted: DataFrame, order: int, sums: np.ndarray, train_texts: int) -> DataFrame:
+def score_groups(
+    texts: DataFrame, counted: DataFrame, order: int, sums: np.ndarray, train_texts: int, tasks: int
+) -> DataFrame:
     """One row per group: its texts' sums without backoff weights, where they back off, and its
-    share of each history's seen mass and of the lower order's mass of the same words."""
+    share of each history's seen mass and of the lower order's mass of the same words.
+
+    A task holds its groups with all their counts, so ``tasks`` should grow with the groups."""
     total = int(sums[0, 0])
     discount = [discounts(s[1:]) for s in sums]
     begins = begin_keys(order)
@@ -257,8 +264,14 @@ def score_groups(texts: DataFrame, counted: DataFrame, order: int, sums: np.ndar
                 ["texts", "backed_off", "histories"],
             )
 
-    answers = counted.groupBy(F.col("group").alias("of")).agg(F.collect_list(F.struct("size", "part", "counts")).alias("answers"))
-    return texts.join(answers, F.col("group") == F.col("of")).drop("of").mapInArrow(run, SCORED)
+    dealt = counted.select(F.col("group").alias("of"), "size", "part", "counts").repartition(tasks, "of")
+    answers = dealt.groupBy("of").agg(F.collect_list(F.struct("size", "part", "counts")).alias("answers"))
+    return texts.repartition(tasks, "group").join(answers, F.col("group") == F.col("of")).drop("of").mapInArrow(run, SCORED)
+
+
+def write_groups(df: DataFrame, path: str) -> None:
+    """Writes a table of one row per group of texts."""
+    df.write.options(**{"compression": "zstd", "parquet.block.row.count.limit": GROUPS_READ_AT_ONCE}).parquet(path)
 
 
 def language_model_scores(
@@ -276,21 +289,25 @@ def language_model_scores(
     spark = docs.sparkSession
     folder = folder or run_folder(spark, "language-model")
 
-    def stored(df: DataFrame, name: str) -> DataFrame:
-        df.write.option("compression", "zstd").parquet(f"{folder}/{name}")
+    def stored(df: DataFrame, name: str, groups: bool = False) -> DataFrame:
+        if groups:
+            write_groups(df, f"{folder}/{name}")
+        else:
+            df.write.option("compression", "zstd").parquet(f"{folder}/{name}")
         return spark.read.schema(df.schema).parquet(f"{folder}/{name}")
 
     text = F.encode(F.col(text_col), "UTF-8").alias("text")
     source = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(held_out, F.lit(False)).alias("held_out"), text)
     size = docs.select(F.sum(F.octet_length(text_col))).first()[0] or 0
-    texts = stored(group_texts(source), "texts")
+    texts = stored(group_texts(source), "texts", groups=True)
     train_texts = texts.select(F.sum(F.size(F.filter("held_out", lambda x: ~x)))).first()[0] or 0
-    counted = stored(count_ngrams(name_ngrams(texts, order, size // RANGE_BYTES + 1)), "counts")
+    parts = size // RANGE_BYTES + 1
+    counted = stored(count_ngrams(name_ngrams(texts, order, parts), order * parts), "counts")
     sums = np.zeros((order, GOOD_TURING + 3), np.int64)
     by_count = counted.where("sums is not null").select("size", F.posexplode("sums").alias("r", "n"))
     for k, r, n in by_count.groupBy("size", "r").agg(F.sum("n")).collect():  # a few numbers per size
         sums[k - 1, r] = n
-    scored = stored(score_groups(texts, counted, order, sums, train_texts), "scores")
+    scored = stored(score_groups(texts, counted, order, sums, train_texts, size // GROUP_BYTES + 1), "scores", groups=True)
 
     mass = scored.select(F.inline("histories")).groupBy("history").agg(F.sum("seen").alias("seen"), F.sum("lower").alias("lower"))
     left = [F.greatest(1 - F.col(c), F.lit(1e-12)) for c in ("seen", "lower")]

@@ -5,8 +5,10 @@ import math
 import re
 from collections import Counter
 from functools import cache
+from pathlib import Path
 from zlib import crc32
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -183,6 +185,13 @@ def test_language_model(make_docs, odd_texts, monkeypatch, order):
         assert got[i]["score"] == pytest.approx(score)
 
 
+def test_groups_of_texts_are_read_a_few_at_a_time(spark, scratch):
+    groups = spark.range(0, 40, 1, 1).select(F.repeat(F.col("id").cast("string"), F.lit(100_000)).alias("texts"))
+    katz.write_groups(groups, scratch + "/texts")
+    file = pq.ParquetFile(next(Path(scratch, "texts").glob("*.parquet"))).metadata
+    assert [file.row_group(i).num_rows for i in range(file.num_row_groups)] == [katz.GROUPS_READ_AT_ONCE] * 10
+
+
 def test_language_model_scores_rows_without_an_id_of_their_own(make_docs):
     docs = make_docs(["a b", "a b", "c"]).withColumn("doc_id", F.when(F.col("text") == "c", 7).cast("long"))
     rows = katz.language_model_scores(docs, held_out(7, 2)).collect()
