@@ -33,6 +33,22 @@ def test_rewriting_a_batch_changes_nothing(spark, small, scratch):
     assert len(once) == silver.count()
 
 
+def test_a_write_of_many_batches_makes_few_files(spark, small, scratch):
+    silver = to_silver(label_records(table(spark, small, "bronze_landing"))).where("batch_id < 300").coalesce(2)
+    layers = L.Layers(spark, scratch)
+    layers.write(L.SILVER, silver)
+    assert len(layers.read_raw(L.SILVER).inputFiles()) <= 2
+    assert _rows(layers.read(L.SILVER)) == _rows(silver)
+
+
+def test_a_write_cut_short_is_not_read(spark, small, scratch):
+    silver = to_silver(label_records(table(spark, small, "bronze_landing"))).where("batch_id < 20")
+    layers = L.Layers(spark, scratch)
+    layers.write(L.SILVER, silver)
+    silver.where("batch_id > 10").write.parquet(f"{layers.path(L.SILVER)}/write=cut-short")
+    assert _rows(layers.read(L.SILVER)) == _rows(silver)
+
+
 def test_metrics_keep_one_row_per_batch(spark, small, scratch):
     labelled = label_records(table(spark, small, "bronze_landing")).where(F.col("batch_id") < 40)
     layers = L.Layers(spark, scratch)
@@ -84,3 +100,4 @@ def test_compaction_keeps_rows_and_survives_interruption(spark, small, scratch):
     append("batch_id >= 400")
     assert _rows(layers.read(L.SEEN_KEYS)) == _rows(D.merge_seen_keys(labelled))
     assert _rows(layers.read(L.METRICS)) == _rows(batch_metrics(labelled, stamp="now"))
+    labelled.unpersist()

@@ -24,6 +24,7 @@ def test_duplicate_flags_read_only_needed_columns(spark, small):
 
 
 def test_labelling_parses_the_strict_form_once(spark, small):
+    spark.catalog.clearCache()  # the plan of a cached result would be shown too
     plan = label_records(spark, small)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("from_json(ArrayType(MapType") == 1
 

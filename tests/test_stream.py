@@ -146,6 +146,7 @@ def test_stream_continues_landed_history(spark, small, scratch):
     assert all((status == "DUPLICATE") == (key is not None and batch > first[key]) for key, batch, status in rows)
     seen = {r.key: r.first_batch_id for r in layers.read(L.SEEN_KEYS).collect()}
     assert seen == {key: batch for key, batch in first.items() if key is not None}
+    silver.unpersist()
     with pytest.raises(RuntimeError):
         take_over(landed, root)
 
