@@ -62,6 +62,15 @@ def test_message_stream_restart_and_redelivery(spark, small, scratch):
     assert layers.read(L.METRICS).agg(F.sum("total_records")).first()[0] == distinct
 
 
+def test_one_file_is_processed_by_many_tasks(spark, small, scratch):
+    messages = table(spark, small, "txn_messages")
+    messages.coalesce(1).write.parquet(scratch + "/in/arrival-000")
+    layers = Monitor(spark, scratch + "/out").run_available(message_stream(spark, scratch + "/in/*"))
+    sizes = [n for _, n in layers.read_raw(L.BRONZE).groupBy(F.input_file_name()).count().collect()]
+    assert len(sizes) >= spark.sparkContext.defaultParallelism
+    assert max(sizes) < 2 * sum(sizes) / len(sizes)
+
+
 def test_used_root_without_checkpoint_is_refused(spark, small, scratch):
     bronze = table(spark, small, "bronze_landing").where(F.col("batch_id") < 5)
     L.Layers(spark, scratch).write(L.SILVER, to_silver(label_records(bronze)))
