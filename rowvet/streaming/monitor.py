@@ -184,7 +184,7 @@ class Monitor:
         else:
             flagged = flag_seen(checked, new_keys, self.rules.key)
             if self.batch_column:  # the batches of one micro-batch
-                within = flag_duplicates(flagged, self.rules.key, "batch_id", PRIOR_BATCH, out="__within")
+                within = flag_duplicates(flagged, self.rules.key, "batch_id", PRIOR_BATCH, out="__within", occurrences=checked)
                 flagged = within.withColumn("duplicate", F.col("duplicate") | F.col("__within")).drop("__within")
         model = self.model()
         if model is not None:
