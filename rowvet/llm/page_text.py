@@ -1,8 +1,9 @@
 """The main text of web pages, without the template of their site.
 
-Every page is parsed once into text blocks.  The element subtrees that neither lie in its
+Every page is parsed into text blocks.  The element subtrees that neither lie in its
 article nor hold it are hashed, and Spark counts on how many different pages of a host each
-occurs.  Subtrees recurring across many pages are template text and are deleted, as are
+occurs.  Only these hashes are stored: pages are parsed again for their texts, which take far
+more room than time.  Subtrees recurring across many pages are template text and are deleted, as are
 elements whose tag, role or class names them as navigation, notice, advert, form, comment or
 the like.  Inside an article a name such as ``article-header`` or ``social science`` proves nothing:
 there only a class or id that is one such word drops an element, and the counts decide on elements
@@ -50,6 +51,8 @@ ENDS = {
 ARTICLE = frozenset(("article", "main"))
 #: Elements that hold the whole page, and so are never template text.
 WHOLE = frozenset(("html", "body"))
+#: Up to this many hashes of template subtrees are sent to every task, so that no page text is shuffled.
+BROADCAST_SUBTREES = 2_000_000
 
 
 class PageParser(HTMLParser):
@@ -156,22 +159,22 @@ def main_text(
     parsed = pages.select(
         F.col(id_col).alias("_id"), F.col(url_col).alias("_url"), host.alias("_host"), parse(F.col(html_col)).alias("_blocks")
     )
-    has_article = F.exists("_blocks", lambda b: b["article"])
-    kept = F.when(has_article, F.filter("_blocks", lambda b: b["article"])).otherwise(F.col("_blocks"))
-    hashes = F.array_distinct(F.flatten(F.transform("_blocks", lambda b: b["subtrees"])))
+    hashes = F.array_distinct(F.flatten(F.transform("_blocks", lambda b: b["subtrees"]))).alias("_subtrees")
     page = F.xxhash64(F.transform("_blocks", lambda b: b["text"])).alias("_page")
-    parsed = parsed.select(F.monotonically_increasing_id().alias("_row"), "_id", "_url", "_host", page, hashes.alias("_subtrees"), kept.alias("_kept")).checkpoint()
+    hashed = parsed.select("_host", page, hashes).checkpoint()
 
-    subtrees = parsed.select("_row", "_host", "_page", F.explode("_subtrees").alias("_subtree"))
-    pages_of = parsed.groupBy(F.col("_host").alias("_h")).agg(F.count_distinct("_page").alias("_pages"))
+    subtrees = hashed.select("_host", "_page", F.explode("_subtrees").alias("_subtree"))
+    pages_of = hashed.groupBy(F.col("_host").alias("_h")).agg(F.count_distinct("_page").alias("_pages"))
     template = subtrees.groupBy("_host", "_subtree").agg(F.count_distinct("_page").alias("_n")).where(F.col("_n") >= min_pages)
     template = template.join(pages_of, F.col("_host") == F.col("_h")).where(F.col("_n") > share * F.col("_pages"))
-    removed = (
-        subtrees.join(template.select("_host", "_subtree"), ["_host", "_subtree"])
-        .groupBy(F.col("_row").alias("_of"))
-        .agg(F.collect_set("_subtree").alias("_removed"))  # at most the elements of one page
-    )
-    rows = parsed.drop("_subtrees", "_page").join(removed, F.col("_row") == F.col("_of"), "left")
+    # At most 1 / share times the subtrees of an average page for each host.
+    removed = template.groupBy(F.col("_host").alias("_of")).agg(F.collect_list("_subtree").alias("_removed")).checkpoint()
+    n = removed.agg(F.sum(F.size("_removed"))).first()[0] or 0
+
+    has_article = F.exists("_blocks", lambda b: b["article"])
+    kept = F.when(has_article, F.filter("_blocks", lambda b: b["article"])).otherwise(F.col("_blocks")).alias("_kept")
+    rows = parsed.select("_id", "_url", "_host", kept)
+    rows = rows.join(F.broadcast(removed) if n <= BROADCAST_SUBTREES else removed, F.col("_host") == F.col("_of"), "left")
     left = F.filter("_kept", lambda b: ~F.coalesce(F.arrays_overlap(b["subtrees"], F.col("_removed")), F.lit(False)))
     text = F.array_join(F.transform(left, lambda b: b["text"]), "\n\n")
     return rows.select(F.col("_id").alias(id_col), F.col("_url").alias(url_col), text.alias("text")).withColumn(

@@ -3,9 +3,11 @@ import os
 import random
 
 import numpy as np
+import pytest
 import tiktoken
 from tokenizers import Tokenizer
 
+from rowvet.llm import page_text
 from rowvet.llm.byte_bpe import decode, encode
 from rowvet.llm.page_text import main_text
 from rowvet.llm.pretokens import piece_starts
@@ -82,3 +84,16 @@ def test_names_inside_an_article_are_settled_by_the_host(spark):
     rows = [(i, "http://a.example/x", page.format(i)) for i in range(8)]
     got = main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
     assert {r["page_id"]: r["text"] for r in got} == {i: f"Title {i}\n\nText {i}" for i in range(8)}
+
+
+@pytest.mark.parametrize("broadcast", [True, False])
+def test_page_texts_are_shuffled_only_for_very_many_templates(spark, monkeypatch, broadcast):
+    if not broadcast:
+        monkeypatch.setattr(page_text, "BROADCAST_SUBTREES", 0)
+    # Made-up pages of one site: a text of their own below a line that all of them have.
+    rows = [(i, "http://a.example/", f"<div>All our offers</div><div>Story number {i}</div>") for i in range(10)]
+    got = main_text(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    assert {r["page_id"]: r["text"] for r in got.collect()} == {i: f"Story number {i}" for i in range(10)}
+    if broadcast:
+        plan = got._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
