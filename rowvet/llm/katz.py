@@ -47,7 +47,7 @@ GROUPS_READ_AT_ONCE = 4
 END = b""
 BEGIN = b" "  # no word holds a space
 
-TEXTS = "group long, ids array<bigint>, held_out array<boolean>, texts array<binary>"
+TEXTS = "group long, ids array<bigint>, held_out array<boolean>, texts binary"
 NAMED = "group long, size int, part int, keys binary, counts array<int>"
 #: ``sums``: occurrences of all n-grams, then how many n-grams occur once, twice and so on.
 COUNTED = "group long, size int, part int, counts array<bigint>, sums array<bigint>"
@@ -112,6 +112,19 @@ def unpack_sorted(data: bytes) -> np.ndarray:
     return np.cumsum(np.ascontiguousarray(steps).view(">u8").ravel(), dtype=np.uint64)
 
 
+def pack_texts(texts: list[bytes | None]) -> bytes:
+    """The texts of a group as one compressed value, which stays small in every shuffle and table."""
+    column = pa.record_batch([pa.array(texts, pa.binary())], ["text"])
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, column.schema, options=pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 3))) as out:
+        out.write_batch(column)
+    return sink.getvalue().to_pybytes()
+
+
+def unpack_texts(data: pa.BinaryScalar) -> list[bytes | None]:
+    return pa.ipc.open_stream(data.as_buffer()).read_all()["text"].to_pylist()
+
+
 def _structs(kind: str, columns: dict[str, np.ndarray]) -> pa.Array:
     """One list holding a struct for each row of the columns."""
     rows = pa.StructArray.from_arrays([pa.array(c) for c in columns.values()], list(columns))
@@ -126,9 +139,9 @@ def group_texts(docs: DataFrame) -> DataFrame:
         rows, size = [], 0
 
         def packed() -> pa.RecordBatch:
-            kinds = (pa.int64(), pa.bool_(), pa.binary())
-            lists = [pa.array([c], pa.list_(k)) for c, k in zip(zip(*rows), kinds)]
-            return pa.RecordBatch.from_arrays([pa.array([group]), *lists], ["group", "ids", "held_out", "texts"])
+            ids, held_out, texts = zip(*rows)
+            columns = [pa.array([ids], pa.list_(pa.int64())), pa.array([held_out], pa.list_(pa.bool_())), pa.array([pack_texts(texts)])]
+            return pa.RecordBatch.from_arrays([pa.array([group]), *columns], ["group", "ids", "held_out", "texts"])
 
         for batch in batches:
             for at in range(0, batch.num_rows, 64):  # so that few texts are held twice
@@ -156,7 +169,7 @@ def name_ngrams(texts: DataFrame, order: int, parts: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
-            lengths, found = ngrams(row["texts"].as_py(), order)
+            lengths, found = ngrams(unpack_texts(row["texts"]), order)
             train = np.repeat(~np.array(row["held_out"].as_py(), bool), lengths)
             for size, (keys, places) in enumerate(found, 1):
                 times = np.bincount(places[train], minlength=len(keys)).astype(np.int32)
@@ -215,7 +228,7 @@ def score_groups(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
-            lengths, found = ngrams(row["texts"].as_py(), order)
+            lengths, found = ngrams(unpack_texts(row["texts"]), order)
             sizes, parts, counts = row["answers"].values.flatten()
             answers = sorted(zip(sizes.to_pylist(), parts.to_pylist(), count()))
             times = [

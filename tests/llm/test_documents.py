@@ -8,6 +8,7 @@ from functools import cache
 from pathlib import Path
 from zlib import crc32
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -192,6 +193,15 @@ def test_groups_of_texts_are_read_a_few_at_a_time(spark, scratch):
     assert [file.row_group(i).num_rows for i in range(file.num_row_groups)] == [katz.GROUPS_READ_AT_ONCE] * 10
 
 
+def test_groups_hold_their_texts_compressed(spark):
+    texts = [None, "", *(f"the cat number {i} sat on the mat" for i in range(1000))]
+    texts = [None if t is None else t.encode() for t in texts]
+    docs = spark.createDataFrame([(i, False, t) for i, t in enumerate(texts)], "id long, held_out boolean, text binary")
+    groups = [r["texts"] for r in katz.group_texts(docs.coalesce(1)).collect()]
+    assert sum(map(len, groups)) < sum(len(t or b"") for t in texts) / 2
+    assert [t for g in groups for t in katz.unpack_texts(pa.scalar(bytes(g)))] == texts
+
+
 def test_language_model_scores_rows_without_an_id_of_their_own(make_docs):
     docs = make_docs(["a b", "a b", "c"]).withColumn("doc_id", F.when(F.col("text") == "c", 7).cast("long"))
     rows = katz.language_model_scores(docs, held_out(7, 2)).collect()
