@@ -17,7 +17,7 @@ from rowvet.llm import katz
 from rowvet.llm.components import components
 from rowvet.llm.exact_dedup import exact_duplicates
 from rowvet.llm.mixing import mix_sources
-from rowvet.llm.near_dedup import near_duplicates
+from rowvet.llm.near_dedup import _further_links, near_duplicates
 from rowvet.llm.quality_rules import quality_rules
 from rowvet.llm.repeats import repeated_passages
 from rowvet.llm.toxicity import toxicity_scores
@@ -105,6 +105,23 @@ def test_near_duplicates(make_docs, odd_texts):
     assert [(got[i]["n_shingles"], got[i]["component_id"]) for i in range(len(texts))] == [(len(s), r) for s, r in zip(sets, root)]
 
 
+def test_links_between_groups_shuffle_their_rows_once(spark):
+    # Texts 1 to 3 differ from hub 0 in few shingles; 1 and 2 share two buckets, 3 is too different.
+    members = spark.createDataFrame([(k, i, i, 0) for k in (7, 8) for i in (1, 2)] + [(7, 3, 3, 0)], "key long, id long, group long, hub long")
+    lacks = {1: [1, 2], 2: [2, 3], 3: list(range(40))}
+    differences = spark.createDataFrame([(i, 0, x, [], 100) for i, x in lacks.items()], "id long, hub long, lacks array<long>, extra array<long>, n_hub int")
+    sizes = spark.createDataFrame([(i, 100 - len(x), 100 - len(x)) for i, x in lacks.items()], "id long, n long, n_shared long")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        links = _further_links(members.checkpoint(), differences.checkpoint(), sizes.checkpoint(), 80)
+        assert [tuple(r) for r in links.collect()] == [(1, 2)]
+        plan = links._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "ReusedExchange" in plan
+
+
 def test_components_of_long_chains(spark):
     links = [(i, i + 1) for i in range(0, 60) if i != 30] + [(100, 101), (5, 5)]
     df = spark.createDataFrame(links, "a long, b long").repartition(7)
